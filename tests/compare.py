@@ -49,7 +49,14 @@ def _norm(value):
 
 def _rows(frame: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in row) for row in frame.astype(object).itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(rows, key=lambda r: tuple((v is None, _sort_text(v)) for v in r))
+
+
+def _sort_text(value) -> str:
+    """Sort text of a value; dates and midnight timestamps sort alike."""
+    if hasattr(value, "isoformat"):
+        return str(pd.Timestamp(value).floor("s"))
+    return str(value)
 
 
 def _close(a, b) -> bool:
@@ -58,7 +65,7 @@ def _close(a, b) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
+        return pd.Timestamp(a).floor("s") == pd.Timestamp(b).floor("s")
     return a == b
 
 
