@@ -42,3 +42,27 @@ CREATE OR REPLACE TEMP MACRO latest_reports() AS TABLE
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY registry_id ORDER BY report_date DESC, report_id DESC) AS rn FROM fin_reports)
 WHERE rn = 1;
+-- features(): latest report joined to one master record per registry_id (smallest corp_code).
+CREATE OR REPLACE TEMP MACRO features() AS TABLE
+WITH m AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY registry_id ORDER BY corp_code) AS rn
+    FROM master('20240331') WHERE registry_id IS NOT NULL) WHERE rn = 1)
+SELECT l.*, m.industry_code, m.province_code FROM latest_reports() l JOIN m USING (registry_id);
+-- imputed(): features with missing, NaN and infinite values replaced by the industry mean (0 when none).
+CREATE OR REPLACE TEMP MACRO okv(x) AS CASE WHEN x IS NULL OR isnan(x) OR isinf(x) THEN NULL ELSE x END;
+CREATE OR REPLACE TEMP MACRO imputed() AS TABLE
+SELECT registry_id, industry_code,
+       coalesce(okv(revenue), avg(okv(revenue)) OVER g, 0.0) AS revenue,
+       coalesce(okv(net_profit), avg(okv(net_profit)) OVER g, 0.0) AS net_profit,
+       coalesce(okv(total_assets), avg(okv(total_assets)) OVER g, 0.0) AS total_assets,
+       coalesce(okv(rd_expense), avg(okv(rd_expense)) OVER g, 0.0) AS rd_expense
+FROM features() WINDOW g AS (PARTITION BY industry_code);
+-- minmax(): imputed features scaled to 0-99 within the industry, 50 for a constant group.
+CREATE OR REPLACE TEMP MACRO mm(x, lo, hi) AS CASE WHEN hi = lo THEN 50.0 ELSE 99 * (x - lo) / (hi - lo) END;
+CREATE OR REPLACE TEMP MACRO minmax() AS TABLE
+SELECT registry_id, industry_code,
+       mm(revenue, min(revenue) OVER g, max(revenue) OVER g) AS s_revenue,
+       mm(net_profit, min(net_profit) OVER g, max(net_profit) OVER g) AS s_net_profit,
+       mm(total_assets, min(total_assets) OVER g, max(total_assets) OVER g) AS s_total_assets,
+       mm(rd_expense, min(rd_expense) OVER g, max(rd_expense) OVER g) AS s_rd_expense
+FROM imputed() WINDOW g AS (PARTITION BY industry_code);
