@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpflow.functions.clean import clean_email, clean_phone, is_mobile, null_if_placeholder, strip_ws
+from corpflow.functions.clean import clean_email, clean_phone, is_mobile, null_if_placeholder
+from corpflow.functions.text import classify_first
 from corpflow.operators.entities import md5_id, resolve_names, survive_complete
 from corpflow.operators.snapshots import (
     NoSnapshotError,
@@ -195,15 +196,6 @@ def data_anchor_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return union.select("table_name", "anchor", F.add_months("anchor", -12).alias("window_start"))
 
 
-def classify_first(text, rules, default: str | None = None):
-    """Label of the first rule whose literal pattern occurs in ``text``; ``default`` otherwise."""
-    expr = None
-    for label, pattern in rules:
-        cond = F.coalesce(F.instr(text, pattern) > 0, F.lit(False))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-
-
 # Default name rules of the industry split: (label, substring), first match wins.
 INDUSTRY_NAME_RULES = [
     ("trade", "贸易"), ("trade", "进出口"), ("logistics", "物流"), ("logistics", "供应链"),
