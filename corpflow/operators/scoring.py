@@ -27,10 +27,9 @@ def impute_group_mean(df: DataFrame, cols: Sequence[str], group: Sequence[str],
     """Missing values take the mean of the present values of their group, else ``fallback``."""
     means = df.groupBy(*group).agg(*[F.avg(F.when(~is_missing(c), F.col(c))).alias(f"_mean_{c}") for c in cols])
     joined = join_group_stats(df, means, group)
-    for c in cols:
-        filled = F.when(is_missing(c), F.coalesce(F.col(f"_mean_{c}"), F.lit(fallback))).otherwise(F.col(c))
-        joined = joined.withColumn(c, filled.cast("double"))
-    return joined.drop(*[f"_mean_{c}" for c in cols])
+    filled = {c: F.when(is_missing(c), F.coalesce(F.col(f"_mean_{c}"), F.lit(fallback))).otherwise(F.col(c))
+              for c in cols}
+    return joined.select(*[filled[c].cast("double").alias(c) if c in filled else F.col(c) for c in df.columns])
 
 
 def minmax_scale(df: DataFrame, cols: Sequence[str], group: Sequence[str], negative: Sequence[str] = (),
@@ -41,13 +40,15 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], group: Sequence[str], negat
     """
     stats = df.groupBy(*group).agg(*[e for c in cols for e in (F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"))])
     joined = join_group_stats(df, stats, group)
+    scores = []
     for c in cols:
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
         s = F.when(hi == lo, F.lit(constant)).otherwise(top * (F.col(c) - lo) / (hi - lo))
         if c in negative:
             s = F.lit(top) - s
-        joined = joined.withColumn(f"{prefix}{c}", s.cast("double"))
-    return joined.drop(*[f"_{k}_{c}" for c in cols for k in ("min", "max")])
+        scores.append(s.cast("double").alias(f"{prefix}{c}"))
+    names = {f"{prefix}{c}" for c in cols}
+    return joined.select(*[F.col(c) for c in df.columns if c not in names], *scores)
 
 
 def zscore(df: DataFrame, col: str, group: Sequence[str], out: str | None = None) -> DataFrame:
@@ -59,6 +60,15 @@ def zscore(df: DataFrame, col: str, group: Sequence[str], out: str | None = None
     return joined.withColumn(out or f"z_{col}", z.cast("double")).drop("_mean", "_std")
 
 
+# Values and cut points are rounded to this many decimals before comparison, so that sums taken in a
+# different order (group means, for instance) fall on the same side of a cut point.
+CUT_DIGITS = 6
+
+
+def _cut(value: float | None) -> float | None:
+    return None if value is None else round(float(value), CUT_DIGITS)
+
+
 def exact_percentiles(df: DataFrame, col: str, points: Sequence[float]) -> list[float | None]:
     """Exact percentiles of ``col`` over all rows, linear interpolation between order statistics."""
     row = df.agg(F.percentile(F.col(col), list(points)).alias("p")).first()
@@ -67,12 +77,23 @@ def exact_percentiles(df: DataFrame, col: str, points: Sequence[float]) -> list[
 
 def quartile_points(df: DataFrame, col: str, top: float = 10.0, out: str = "points") -> DataFrame:
     """0 for x = 0; otherwise 25/50/75/100 % of ``top`` by global quartile, right-closed."""
-    q1, q2, q3 = exact_percentiles(df, col, [0.25, 0.5, 0.75])
-    x = F.col(col)
-    pts = (F.when(x == 0, F.lit(0.0))
-           .when(x <= F.lit(q1), F.lit(0.25 * top)).when(x <= F.lit(q2), F.lit(0.5 * top))
-           .when(x <= F.lit(q3), F.lit(0.75 * top)).otherwise(F.lit(float(top))))
-    return df.withColumn(out, pts.cast("double"))
+    return quartile_points_many(df, [col], top, {col: out})
+
+
+def quartile_points_many(df: DataFrame, cols: Sequence[str], top: float = 10.0,
+                         outs: Mapping[str, str] | None = None) -> DataFrame:
+    """Quartile points for several columns, with every column's quartiles from one aggregate pass."""
+    outs = outs or {c: f"p_{c}" for c in cols}
+    row = df.agg(*[F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(c) for c in cols]).first()
+    points = []
+    for c in cols:
+        q1, q2, q3 = [_cut(q) for q in (list(row[c]) if row[c] is not None else [None, None, None])]
+        x = F.round(F.col(c), CUT_DIGITS)
+        pts = (F.when(x == 0, F.lit(0.0))
+               .when(x <= F.lit(q1), F.lit(0.25 * top)).when(x <= F.lit(q2), F.lit(0.5 * top))
+               .when(x <= F.lit(q3), F.lit(0.75 * top)).otherwise(F.lit(float(top))))
+        points.append(pts.cast("double").alias(outs[c]))
+    return df.select(*[F.col(c) for c in df.columns if c not in set(outs.values())], *points)
 
 
 def percentile_stretch(df: DataFrame, col: str, floor: float = 40.0, out: str = "stretched",
@@ -83,9 +104,10 @@ def percentile_stretch(df: DataFrame, col: str, floor: float = 40.0, out: str =
     range maps linearly onto its target; a constant segment takes the lower
     bound of its target.
     """
-    p70, p90 = exact_percentiles(df, col, cuts)
+    p70, p90 = [_cut(p) for p in exact_percentiles(df, col, cuts)]
     x = F.col(col)
-    seg = F.when(x <= F.lit(p70), F.lit(0)).when(x < F.lit(p90), F.lit(1)).otherwise(F.lit(2))
+    xr = F.round(x, CUT_DIGITS)
+    seg = F.when(xr <= F.lit(p70), F.lit(0)).when(xr < F.lit(p90), F.lit(1)).otherwise(F.lit(2))
     tagged = df.withColumn("_seg", seg)
     ranges = tagged.groupBy("_seg").agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
     joined = tagged.join(F.broadcast(ranges), "_seg", "left")
@@ -118,19 +140,14 @@ def score_tree(df: DataFrame, tree: Mapping[str, Mapping], group: Sequence[str],
     ``tree`` maps module -> {"weight": w, "indicators": [columns]}. Adds one
     ``m_<module>`` column per module and ``total``.
     """
-    out = df
-    for module, spec in tree.items():
-        cols = list(spec["indicators"])
-        mean = sum((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols), F.lit(0.0)) / len(cols)
-        out = out.withColumn(f"_raw_{module}", mean)
     raw = [f"_raw_{m}" for m in tree]
+    out = df.select("*", *[(sum((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in spec["indicators"]), F.lit(0.0))
+                           / len(spec["indicators"])).alias(f"_raw_{m}") for m, spec in tree.items()])
     scaled = minmax_scale(out, raw, group, top=top, prefix="s")
     weight_sum = float(sum(float(spec["weight"]) for spec in tree.values())) or 1.0
-    for m in tree:
-        scaled = scaled.withColumnRenamed(f"s_raw_{m}", f"m_{m}")
-    total = sum((F.col(f"m_{m}") * (float(spec["weight"]) / weight_sum) for m, spec in tree.items()), F.lit(0.0))
-    scaled = scaled.withColumn("total", total.cast("double"))
-    return scaled.drop(*raw)
+    total = sum((F.col(f"s_raw_{m}") * (float(spec["weight"]) / weight_sum) for m, spec in tree.items()), F.lit(0.0))
+    keep = [F.col(c) for c in df.columns if c not in {f"m_{m}" for m in tree} | {"total"}]
+    return scaled.select(*keep, *[F.col(f"s_raw_{m}").alias(f"m_{m}") for m in tree], total.cast("double").alias("total"))
 
 
 def risk_class(score: str | Column, high_below: float = 30.0, medium_below: float = 60.0) -> Column:

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from corpflow.functions.clean import clean_phone, headcount, null_if_placeholder
 from corpflow.operators.graph import ego_neighbors as ego_neighbors_op
 from corpflow.operators.ranking import join_group_stats, midrank_percent, rank_band, running_total
-from corpflow.operators.scoring import impute_group_mean, minmax_scale, percentile_stretch, pin_leaders, quartile_points
+from corpflow.operators.scoring import impute_group_mean, minmax_scale, percentile_stretch, pin_leaders
+from corpflow.operators.scoring import quartile_points_many
 from corpflow.operators.scoring import score_tree as score_tree_op
 from corpflow.plans.inputs import PREVIOUS_SNAPSHOT, RUN_DATE, RUN_SNAPSHOT, Inputs
 from corpflow.plans.registry import master_frame, registry_survivors
 from corpflow.plans.scorecards import companies_by_registry, latest_reports
 from corpflow.plans.reports import month_spine
+from corpflow.session import cut_lineage
 
 # Education levels counted as graduates.
 GRADUATE_LEVELS = ("本科", "硕士", "博士")
@@ -247,10 +249,8 @@ def risk_features(inputs: Inputs, as_of: _dt.date) -> DataFrame:
         rows = rows.join(frame, "corp_code", "left")
     count_cols = [f"n_{t}" for t in RISK_LIST_TYPES] + [f"n_shared_{a}" for a in ("contact_phone", "email", "address")] + [
         "n_related", "n_related_adverse"]
-    for c in count_cols:
-        rows = rows.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     return rows.select(
-        "corp_code", *count_cols,
+        "corp_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
         F.coalesce(_years_between(F.col("found_date"), F.lit(as_of)), F.lit(0)).cast("long").alias("age_years"),
         F.coalesce(F.col("reg_capital"), F.lit(0.0)).alias("reg_capital"),
         (1 - F.col("is_active")).alias("inactive"),
@@ -262,11 +262,9 @@ def risk_scorecard(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DAT
     """Risk scorecard: count features earn quartile points (0 stays 0), rules add points for inactivity,
     no valid phone and an age under one year, and the point total is stretched at its 70th and 90th
     percentiles onto floor-60, 60-80 and 80-99. Class: ``high`` from 80, ``medium`` from 60, else ``low``."""
-    features = risk_features(Inputs(spark, data_dir), as_of)
+    features = cut_lineage(risk_features(Inputs(spark, data_dir), as_of))
     count_cols = [c for c in features.columns if c.startswith("n_")]
-    scored = features
-    for c in count_cols:
-        scored = quartile_points(scored, c, top, out=f"p_{c}")
+    scored = quartile_points_many(features, count_cols, top)
     rules = F.col("inactive") * top + F.col("no_valid_phone") * (top / 2) + F.when(F.col("age_years") < 1, top / 2).otherwise(0.0)
     total = sum((F.col(f"p_{c}") for c in count_cols), F.lit(0.0)) + rules
     scored = scored.withColumn("risk_points", total.cast("double"))
@@ -316,9 +314,9 @@ def investment_features(inputs: Inputs, as_of: _dt.date) -> DataFrame:
                   "registry_id", "left")
             .join(network_features(inputs), "registry_id", "left"))
     rows = rows.withColumn("margin", F.try_divide(F.col("net_profit"), F.col("revenue")))
-    for c in ("heads", "n_investees", "n_holders"):
-        rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    return rows
+    zero_filled = ("heads", "n_investees", "n_holders")
+    return rows.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in zero_filled else F.col(c)
+                         for c in rows.columns])
 
 
 def investment_scorecard(spark: SparkSession, data_dir: str, leaders: DataFrame | None = None,
@@ -327,7 +325,7 @@ def investment_scorecard(spark: SparkSession, data_dir: str, leaders: DataFrame
     mean, min-max scaled within the industry, combined in five weighted modules; curated ``leaders``
     (registry_id, rank) are pinned near the industry maximum; the industry mean total is attached."""
     tree = tree or INVESTMENT_TREE
-    features = investment_features(Inputs(spark, data_dir), as_of)
+    features = cut_lineage(investment_features(Inputs(spark, data_dir), as_of))
     cols = ["revenue", "total_assets", "net_profit", "margin", "employees", "heads", "n_investees", "n_holders",
             "rd_expense"]
     imputed = impute_group_mean(features, cols, ["industry_code"])
@@ -378,7 +376,7 @@ def attraction_scorecard(spark: SparkSession, data_dir: str, year: int = 2023, a
     features = features.join(records, "registry_id", "left").withColumn(
         "clean", -F.coalesce(F.col("n_records"), F.lit(0)).cast("double"))
     cols = ["heads", "rd_expense", "clean", "market_size", "market_growth", "margin", "n_investees"]
-    imputed = impute_group_mean(features, cols, ["industry_code"])
+    imputed = cut_lineage(impute_group_mean(features, cols, ["industry_code"]))
     scaled = minmax_scale(imputed, cols, ["industry_code"])
     value = score_tree_op(scaled, ATTRACTION_VALUE_TREE, ["industry_code"]).select(
         "registry_id", F.col("total").alias("value_score"))
@@ -435,7 +433,7 @@ def technology_scorecard(spark: SparkSession, data_dir: str, year: int = 2023, f
     cols = ["rd_expense", "rd_intensity", "revenue_growth", "rd_growth", "employees"]
     scaled = minmax_scale(impute_group_mean(rows, cols, ["industry_code"]), cols, ["industry_code"])
     total = sum((F.col(c) * w for c, w in TECHNOLOGY_WEIGHTS.items()), F.lit(0.0))
-    scored = scaled.withColumn("total", total.cast("double"))
+    scored = cut_lineage(scaled.withColumn("total", total.cast("double")))
     return percentile_stretch(scored, "total", floor, out="stretched").select(
         "registry_id", "industry_code", *TECHNOLOGY_WEIGHTS, "total", "stretched")
 

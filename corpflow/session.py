@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: AQE re-plans shuffles at runtime (coalescing
 # small partitions and splitting skewed join partitions), ANSI stays on so
@@ -65,3 +65,15 @@ def output_root(spark: SparkSession) -> str:
     if explicit:
         return explicit
     return os.path.join(checkpoint_dir(spark).rstrip("/"), "corpflow-tables")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    Used where one intermediate result feeds several passes (quantiles, then
+    segments, then scores): later passes read the checkpoint instead of
+    recomputing the joins, and a lost executor costs a re-read, not a replay
+    of the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
