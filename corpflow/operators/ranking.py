@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 # Top-percent bands of a rank: the first edge with p < edge names the band.
 DEFAULT_BAND_EDGES = (5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100)
@@ -31,42 +32,96 @@ def join_group_stats(df: DataFrame, stats: DataFrame, group: Sequence[str]) -> D
     return df.join(renamed, cond, "left").drop(*[f"_g_{g}" for g in group])
 
 
+def value_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Rank statistics of every distinct (group, value): ``_n`` rows with the value, ``_below`` rows of
+    the group with a smaller value, ``_total`` rows in the group.
+
+    Built to survive a group holding a third of all rows: rows are first
+    counted per distinct value (combined map-side), the distinct values are
+    range-partitioned by (group, value) and checkpointed so that a hot group
+    spans many partitions, and only one sum per (partition, group) goes to
+    the driver to turn partition-local running sums into group-wide ones.
+    Values must not be NULL.
+    """
+    from corpflow.session import cut_lineage
+
+    spark = df.sparkSession
+    counts = df.groupBy(*group, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(counts.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group], F.col("_x")))
+    with_pid = ranged.withColumn("_pid", F.spark_partition_id())
+    sums = with_pid.groupBy("_pid", *group).agg(F.sum("_n").alias("_s")).collect()
+    running: dict[tuple, int] = {}
+    offsets = []
+    for row in sorted(sums, key=lambda r: r["_pid"]):
+        key = tuple(row[g] for g in group)
+        offsets.append((row["_pid"], *key, running.get(key, 0)))
+        running[key] = running.get(key, 0) + row["_s"]
+    schema = StructType([StructField("_pid", IntegerType())] + [
+        StructField(f"_o_{g}", ranged.schema[g].dataType) for g in group] + [StructField("_off", LongType())])
+    offset_frame = spark.createDataFrame([(*o[:-1], o[-1]) for o in offsets], schema)
+    totals_schema = StructType([StructField(f"_t_{g}", ranged.schema[g].dataType) for g in group] + [
+        StructField("_total", LongType())])
+    totals = spark.createDataFrame([(*k, v) for k, v in running.items()], totals_schema)
+    w = Window.partitionBy("_pid", *group).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = with_pid.withColumn("_cum", F.sum("_n").over(w))
+    cond = cum["_pid"] == offset_frame["_pid"]
+    for g in group:
+        cond = cond & cum[g].eqNullSafe(offset_frame[f"_o_{g}"])
+    joined = cum.join(offset_frame, cond).drop(offset_frame["_pid"])
+    cond = None
+    for g in group:
+        part = joined[g].eqNullSafe(totals[f"_t_{g}"])
+        cond = part if cond is None else cond & part
+    joined = joined.join(totals, cond) if cond is not None else joined.join(totals)
+    return joined.select(*group, "_x", "_n", (F.col("_off") + F.col("_cum") - F.col("_n")).alias("_below"), "_total")
+
+
+def _attach(df: DataFrame, ranks: DataFrame, group: Sequence[str], x) -> DataFrame:
+    """Join rank statistics back to rows on group (NULL-safe) and value."""
+    r = ranks.select(*[F.col(g).alias(f"_r_{g}") for g in group], F.col("_x").alias("_r_x"),
+                     *[c for c in ranks.columns if c not in set(group) | {"_x"}])
+    cond = x == r["_r_x"]
+    for g in group:
+        cond = cond & df[g].eqNullSafe(r[f"_r_{g}"])
+    return df.join(r, cond, "left").drop(*[f"_r_{g}" for g in group], "_r_x")
+
+
 def midrank_percent(df: DataFrame, group: Sequence[str], value: str, out: str = "pct",
                     descending: bool = False) -> DataFrame:
     """Percent rank with ties at their mean rank, over the group's largest mean rank.
 
     NULL values count as 0. Ascending by default: 1, 2, 2 give 0.4, 1.0, 1.0.
-    The mean rank of a tie is (lowest rank + highest rank) / 2, where the
-    highest rank is the number of rows ordered at or before the value
-    (``cume_dist`` times the group size); all windows share one sort.
+    The mean rank of a value is (rows below it) + (ties + 1) / 2, from
+    ``value_ranks``, so no task ever sorts a whole group.
     """
     x = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    order = x.desc() if descending else x.asc()
-    w = Window.partitionBy(*group).orderBy(order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n = F.count(F.lit(1)).over(whole)
-    high = F.round(F.cume_dist().over(w) * n)
-    ranked = df.withColumn("_mid", (F.rank().over(w) + high) / 2.0)
-    return ranked.withColumn(out, F.col("_mid") / F.max("_mid").over(whole)).drop("_mid")
+    keyed = df.withColumn("_key", -x if descending else x)
+    ranks = value_ranks(keyed, group, "_key")
+    mids = ranks.withColumn("_mid", F.col("_below") + (F.col("_n") + 1) / 2.0)
+    tops = mids.groupBy(*group).agg(F.max("_mid").alias("_top"))
+    scored = join_group_stats(mids, tops, group).select(*group, "_x", (F.col("_mid") / F.col("_top")).alias("_pct"))
+    attached = _attach(keyed, scored, group, keyed["_key"])
+    return attached.withColumnRenamed("_pct", out).drop("_key")
 
 
 def rank_band(df: DataFrame, group: Sequence[str], score: str, edges: Sequence[int] = DEFAULT_BAND_EDGES,
               out: str = "band") -> DataFrame:
     """Top-percent band of each row's descending rank within its group.
 
-    r is ``rank()`` (ties share the lowest rank), n the group size,
-    p = 100 r / n; the band is the first edge with p < edge, and p = 100 is
-    the last edge.
+    r is the descending rank (ties share the lowest rank: 1 + rows with a
+    larger value), n the group size, p = 100 r / n; the band is the first
+    edge with p < edge, and p = 100 is the last edge. Scores must not be NULL.
     """
-    ranked = df.withColumn("_r", F.rank().over(Window.partitionBy(*group).orderBy(F.col(score).desc())))
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    joined = join_group_stats(ranked, sizes, group)
-    p = 100.0 * F.col("_r") / F.col("_n")
+    ranks = value_ranks(df, group, score)
+    r = F.col("_total") - F.col("_below") - F.col("_n") + 1
+    p = 100.0 * r / F.col("_total")
     band: Column | None = None
     for edge in edges:
         band = F.when(p < edge, F.lit(edge)) if band is None else band.when(p < edge, F.lit(edge))
     band = band.otherwise(F.lit(edges[-1]))
-    return joined.withColumn(out, band.cast("int")).drop("_r", "_n")
+    banded = ranks.select(*group, "_x", band.cast("int").alias("_band"))
+    return _attach(df, banded, group, df[score]).withColumnRenamed("_band", out)
 
 
 def period_change(df: DataFrame, key: Sequence[str], period: str, value: str) -> DataFrame:

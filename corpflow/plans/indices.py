@@ -133,11 +133,13 @@ def development_index(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_
             .join(branch_counts(inputs), "company_name", "left")
             .join(reports, "registry_id", "left")
             .join(adverse_counts(inputs).select("registry_id", "n_records"), "registry_id", "left"))
-    rows = rows.withColumn("_all", F.lit(1))
-    rows = midrank_percent(rows, ["_all"], "reg_capital", "cap_pct")
-    rows = midrank_percent(rows, ["_all"], "n_branches", "branch_pct")
-    rows = midrank_percent(rows, ["_all"], "heads", "heads_pct")
-    rows = midrank_percent(rows, ["_all"], "n_records", "case_pct", descending=True)
+    base = cut_lineage(rows.withColumn("_all", F.lit(1)))
+    ranked = {"reg_capital": ("cap_pct", False), "n_branches": ("branch_pct", False), "heads": ("heads_pct", False),
+              "n_records": ("case_pct", True)}
+    rows = base
+    for column, (out, descending) in ranked.items():
+        pct = midrank_percent(base.select("corp_code", "_all", column), ["_all"], column, out, descending)
+        rows = rows.join(pct.select("corp_code", out), "corp_code")
     listed = F.coalesce(F.col("is_listed"), F.lit(0))
     rd_share = F.least(F.coalesce(F.try_divide(F.col("rd_expense"), F.col("revenue")), F.lit(0.0)), F.lit(1.0))
     pillars = {
@@ -152,7 +154,7 @@ def development_index(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_
     peaks = scored.agg(*[F.max(k).alias(k) for k in pillars]).first()
     index = sum((F.coalesce(F.try_divide(F.col(k) * 100.0, F.lit(peaks[k])), F.lit(0.0)) * (w / 100.0)
                  for k, w in DEVELOPMENT_WEIGHTS.items()), F.lit(0.0))
-    scored = scored.withColumn("index", index.cast("double")).withColumn("_all", F.lit(1))
+    scored = cut_lineage(scored.withColumn("index", index.cast("double")).withColumn("_all", F.lit(1)))
     return midrank_percent(scored, ["_all"], "index", "pct").drop("_all")
 
 
