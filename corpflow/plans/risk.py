@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from corpflow.functions.clean import is_mobile, name_key, name_key_range, null_if_placeholder, raw_phone_digits, strip_ws
 from corpflow.operators.graph import party_ends
+from corpflow.operators.ranking import value_ranks
 from corpflow.operators.indicators import (
     CAPITAL_CODES,
     GOODS_CODES,
@@ -585,14 +586,19 @@ def top_buyer_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
     Receipts are first reduced to one total per (payer key, company); the
     rank is then taken within each payer over those totals only, so a payer
-    used by many companies ranks companies, not receipts.
+    used by many companies ranks companies, not receipts. The rank comes from
+    range-partitioned running counts (``value_ranks``), so even a payer
+    serving a third of all companies is ranked by many tasks. NULL totals
+    rank last and add nothing to the top share.
     """
 
     def frame(inputs: Inputs) -> DataFrame:
         totals = inputs.window("fx_receipts").where(codes("tx_code", GOODS_CODES)).select(
             "corp_code", "tx_amt_usd", name_key("cp_payer_name").alias("key")).where(
             F.col("key").isNotNull()).groupBy("key", "corp_code").agg(F.sum("tx_amt_usd").alias("total"))
-        ranked = totals.withColumn("r", F.rank().over(Window.partitionBy("key").orderBy(F.col("total").desc_nulls_last())))
+        ranks = value_ranks(totals.where(F.col("total").isNotNull()), ["key"], "total").select(
+            "key", F.col("_x").alias("total"), (F.col("_total") - F.col("_below") - F.col("_n") + 1).alias("r"))
+        ranked = totals.join(ranks, ["key", "total"], "left")
         sums = ranked.groupBy("corp_code").agg(
             sum_where(F.col("r") <= k, "total").alias("top"), F.sum("total").alias("all"))
         share = F.when(F.col("all").isNull() | (F.col("all") == 0), F.lit(None).cast("double")).otherwise(
