@@ -142,3 +142,82 @@ def headcount(col: str | Column) -> Column:
 def first_nonblank(*cols: str | Column) -> Column:
     """First value that is neither NULL nor a placeholder."""
     return F.coalesce(*[null_if_placeholder(c) for c in cols])
+
+
+def recode(col: str | Column, mapping: dict, default=None) -> Column:
+    """Code to label through a map literal; unknown codes give ``default`` (NULL by default)."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    looked_up = F.try_element_at(F.create_map(*pairs), _c(col)) if pairs else F.lit(None)
+    return looked_up if default is None else F.coalesce(looked_up, F.lit(default))
+
+
+def band(col: str | Column, edges: Iterable[float], labels: Iterable[str]) -> Column:
+    """Left-closed bands: the first label whose upper edge is above the value, the last label beyond.
+
+    ``labels`` has one more entry than ``edges``; NULL stays NULL.
+    """
+    edges, labels = list(edges), list(labels)
+    if len(labels) != len(edges) + 1:
+        raise ValueError("labels must have one more entry than edges")
+    c = _c(col)
+    expr = None
+    for edge, label in zip(edges, labels):
+        expr = F.when(c < edge, F.lit(label)) if expr is None else expr.when(c < edge, F.lit(label))
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(labels[-1])))
+
+
+def filter_codes(col: str | Column, include: Iterable[str] = (), prefixes: Iterable[str] = (),
+                 suffixes: Iterable[str] = (), pattern: str | None = None, exclude: Iterable[str] = ()) -> Column:
+    """Code filter: equality list, prefixes, suffixes or a regular expression, minus an exclusion list."""
+    c = _c(col)
+    cond = F.lit(False)
+    include = list(include)
+    if include:
+        cond = cond | c.isin(include)
+    for p in prefixes:
+        cond = cond | c.startswith(p)
+    for s in suffixes:
+        cond = cond | c.endswith(s)
+    if pattern:
+        cond = cond | c.rlike(pattern)
+    exclude = list(exclude)
+    if exclude:
+        cond = cond & ~c.isin(exclude)
+    return F.coalesce(cond, F.lit(False))
+
+
+def clean_address(col: str | Column, aliases: dict[str, str] | None = None) -> Column:
+    """Trimmed address with a doubled leading place name collapsed (``深圳深圳市`` to ``深圳市``) and short
+    region names expanded from ``aliases`` (short -> full) unless the full name is already present."""
+    s = strip_ws(col)
+    s = F.regexp_replace(s, r"^(\p{IsHan}{2,3})\1", "$1")
+    for short, full in (aliases or {}).items():
+        expand = s.startswith(short) & ~s.startswith(full)
+        s = F.when(expand, F.concat(F.lit(full), F.substring(s, len(short) + 1, 1 << 30))).otherwise(s)
+    return s
+
+
+def party_kind(name: str | Column, matched: str | Column, surnames: Iterable[str] = (),
+               brands: Iterable[str] = ()) -> Column:
+    """Kind of a named party: 0 company (matched in the registry), 2 other (a known brand), 1 person
+    (two or three Han characters starting with a known surname), else NULL."""
+    n = strip_ws(name)
+    surnames = list(surnames)
+    person = n.rlike(r"^\p{IsHan}{2,3}$")
+    if surnames:
+        person = person & F.substring(n, 1, 1).isin(surnames)
+    return (F.when(_c(matched).isNotNull(), F.lit(0)).when(n.isin(list(brands)), F.lit(2))
+            .when(person, F.lit(1)))
+
+
+def scrub_text(col: str | Column, min_length: int = 5, boilerplate: Iterable[str] = (),
+               placeholder: str = "暂无") -> Column:
+    """Text without markup tags and collapsed white space; ``placeholder`` when it is shorter than
+    ``min_length`` characters, one of the ``boilerplate`` phrases, or contains no Han character."""
+    s = F.regexp_replace(_c(col), r"<[^>]*>", "")
+    s = strip_ws(F.regexp_replace(s, r"[\s 　]+", " "))
+    bad = s.isNull() | (F.length(s) < min_length) | ~s.rlike(r"\p{IsHan}")
+    boilerplate = list(boilerplate)
+    if boilerplate:
+        bad = bad | s.isin(boilerplate)
+    return F.when(bad, F.lit(placeholder)).otherwise(s)

@@ -105,3 +105,29 @@ def resolve_names(df: DataFrame, name_col: str, registry: DataFrame, min_surroga
     entity = (F.when(F.col("corp_match").isNotNull(), F.concat(F.lit("c:"), F.col("corp_match")))
               .when(F.length("_key") > min_surrogate_len, F.concat(F.lit("x:"), F.md5(F.col("_key")))))
     return joined.withColumn("entity_id", entity).drop("_key")
+
+
+def survive_priority(sources: list[tuple[str, DataFrame]], key: str, tie_order: Sequence[tuple[str, bool]] = ()) -> DataFrame:
+    """One record per key from ranked sources: the first source (in list order) that has the key wins;
+    within a source ``tie_order`` and then every other column decide. Adds ``source``."""
+    ranked = None
+    for rank, (name, frame) in enumerate(sources):
+        tagged = frame.withColumn("_priority", F.lit(rank)).withColumn("source", F.lit(name))
+        ranked = tagged if ranked is None else ranked.unionByName(tagged, allowMissingColumns=True)
+    best = first_by_order(ranked, [key], [("_priority", False), *tie_order])
+    return best.drop("_priority")
+
+
+def unify_persons(df: DataFrame, name: str, company: str, person_id: str, curated: DataFrame | None = None) -> DataFrame:
+    """Persons with the same trimmed name at one company share one id: the greatest id among them, or
+    the curated id (company, name, id) when one exists."""
+    from corpflow.functions.clean import strip_ws
+
+    keyed = df.withColumn("_name", strip_ws(name))
+    unified = keyed.groupBy(company, "_name").agg(F.max(person_id).alias("_unified"))
+    out = keyed.join(unified, [company, "_name"], "left")
+    if curated is not None:
+        cur = curated.select(F.col(company), strip_ws(name).alias("_name"), F.col(person_id).alias("_curated"))
+        out = out.join(cur, [company, "_name"], "left").withColumn(
+            "_unified", F.coalesce(F.col("_curated"), F.col("_unified"))).drop("_curated")
+    return out.withColumn(person_id, F.col("_unified")).drop("_unified", "_name")

@@ -41,3 +41,74 @@ def ego_neighbors(relations: DataFrame, max_degree: int = 2, companies_only: boo
     return best.select(
         "corp_code", F.col("key").alias("party_key"), F.col("best.name").alias("party_name"),
         F.col("best.degree").cast("int").alias("degree"))
+
+
+def neighbor_profile(holdings: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Per company: investees, distinct investor and investee regions, and whether any neighbour is listed.
+
+    ``holdings`` is (holder, target); ``attrs`` is (key, region, is_listed).
+    """
+    a = attrs.select(F.col("key"), F.col("region"), F.col("is_listed"))
+    down = holdings.join(a.withColumnRenamed("key", "target"), "target", "left").groupBy(F.col("holder").alias("key")).agg(
+        F.count_distinct("target").alias("n_investees"), F.count_distinct("region").alias("n_investee_regions"),
+        F.max(F.coalesce("is_listed", F.lit(0))).alias("_listed_down"))
+    up = holdings.join(a.withColumnRenamed("key", "holder"), "holder", "left").groupBy(F.col("target").alias("key")).agg(
+        F.count_distinct("region").alias("n_investor_regions"), F.max(F.coalesce("is_listed", F.lit(0))).alias("_listed_up"))
+    both = down.join(up, "key", "full")
+    return both.select("key", F.coalesce("n_investees", F.lit(0)).alias("n_investees"),
+                       F.coalesce("n_investee_regions", F.lit(0)).alias("n_investee_regions"),
+                       F.coalesce("n_investor_regions", F.lit(0)).alias("n_investor_regions"),
+                       F.greatest(F.coalesce("_listed_down", F.lit(0)), F.coalesce("_listed_up", F.lit(0))).alias("has_listed_neighbor"))
+
+
+def subsidiaries(holdings: DataFrame, companies: DataFrame) -> DataFrame:
+    """Unlisted companies held by a listed one, plus branches named ``<listed name>...分公司``.
+
+    ``holdings`` is (holder, target); ``companies`` is (key, name, is_listed).
+    Returns (parent, child, kind).
+    """
+    listed = companies.where(F.col("is_listed") == 1).select(F.col("key").alias("holder"), F.col("name").alias("parent_name"))
+    unlisted = companies.where(F.coalesce(F.col("is_listed"), F.lit(0)) == 0).select(F.col("key").alias("target"))
+    held = holdings.join(listed, "holder").join(unlisted, "target").select(
+        F.col("holder").alias("parent"), F.col("target").alias("child"), F.lit("held").alias("kind"))
+    branch_names = companies.where(F.col("name").endswith("分公司")).select(
+        F.col("key").alias("child"), F.regexp_replace("name", r"[^公司]{0,8}分公司$", "").alias("parent_name"))
+    branches = branch_names.join(listed, "parent_name").select(
+        F.col("holder").alias("parent"), "child", F.lit("branch").alias("kind"))
+    return held.unionByName(branches).distinct()
+
+
+def ownership_flags(paths: DataFrame, final_share: float = 0.25, controller_share: float = 0.05) -> DataFrame:
+    """Beneficial-ownership flags per (company, holder) from path stakes.
+
+    ``paths`` is (company, holder, stake, is_ultimate, is_controller), with
+    the path percentage already multiplied out. Final beneficiary: ultimate
+    and over ``final_share``; actual beneficiary: ultimate and controller;
+    controller: stake at least ``controller_share``; has_investments: the
+    holder holds some other company.
+    """
+    investors = paths.select(F.col("holder").alias("_h"), F.col("company").alias("_c")).distinct()
+    invests = investors.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    joined = paths.join(invests, paths.holder == invests._h, "left")
+    ultimate = F.coalesce(F.col("is_ultimate") == 1, F.lit(False))
+    return joined.select(
+        "company", "holder", "stake",
+        F.when(ultimate & (F.col("stake") > final_share), 1).otherwise(0).alias("final_beneficiary"),
+        F.when(ultimate & F.coalesce(F.col("is_controller") == 1, F.lit(False)), 1).otherwise(0).alias("actual_beneficiary"),
+        F.when(F.col("stake") >= controller_share, 1).otherwise(0).alias("controller"),
+        F.when(F.coalesce(F.col("_n"), F.lit(0)) > 1, 1).otherwise(0).alias("has_investments"))
+
+
+def person_affiliations(relations: DataFrame, positions: tuple[str, ...] = ("法定代表人", "董事", "监事", "高管")) -> DataFrame:
+    """Other companies where a company's key people hold a post or an investment (two hops).
+
+    Returns (company_key, person_key, other_key, other_name, position).
+    """
+    edges = relations.where(F.col("source_isperson") == 1).select(
+        F.col("source_key").alias("person_key"), F.col("destination_key").alias("company_key"),
+        F.col("destination_name").alias("company_name"), "position").distinct()
+    key_people = edges.where(F.col("position").isin(list(positions))).select("company_key", "person_key").distinct()
+    other = edges.select("person_key", F.col("company_key").alias("other_key"),
+                         F.col("company_name").alias("other_name"), "position")
+    pairs = key_people.join(other, "person_key").where(F.col("other_key") != F.col("company_key"))
+    return pairs.select("company_key", "person_key", "other_key", "other_name", "position")

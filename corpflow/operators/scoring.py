@@ -165,3 +165,40 @@ def explain_scores(values: DataFrame, scores: DataFrame, key: str, indicators: S
                  F.col(f"{score_prefix}{i}").cast("double").alias("score")) for i in indicators])).alias("e"))
     out = stacked.select(key, "e.indicator", "e.raw", "e.score")
     return out.withColumn("risk_class", risk_class("score"))
+
+
+def score_rule(col: str | Column, kind: str, threshold, points: float, otherwise: float = 0.0) -> Column:
+    """Points by rule: ``ge`` (value >= threshold), ``ne`` (value != threshold) or ``eq``; NULL earns ``otherwise``."""
+    c = F.col(col) if isinstance(col, str) else col
+    cond = {"ge": c >= threshold, "ne": c != threshold, "eq": c == threshold}[kind]
+    return F.when(F.coalesce(cond, F.lit(False)), F.lit(float(points))).otherwise(F.lit(float(otherwise)))
+
+
+# Points of letter grades; a missing grade counts as B.
+GRADE_POINTS = {"A": 99.0, "B": 60.0}
+
+
+def grade_points(col: str | Column, grades: Mapping[str, float] = GRADE_POINTS, missing: str = "B") -> Column:
+    """Points of a letter grade; a NULL grade counts as ``missing``, an unknown grade gives NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    table = F.create_map(*[F.lit(x) for kv in grades.items() for x in kv])
+    return F.try_element_at(table, F.coalesce(c, F.lit(missing)))
+
+
+def rank_compare(scores: DataFrame, expected: DataFrame, key: str, group: Sequence[str], score: str) -> DataFrame:
+    """Model rank (descending score within the group, ties sharing the lowest rank) beside the curated
+    ``expected`` rank (key, expected_rank), joined by key."""
+    from corpflow.operators.ranking import value_ranks
+
+    ranks = value_ranks(scores, group, score).select(
+        *group, F.col("_x").alias(score), (F.col("_total") - F.col("_below") - F.col("_n") + 1).alias("model_rank"))
+    ranked = scores.join(ranks, [*group, score], "left")
+    return ranked.join(expected.select(key, "expected_rank"), key, "left")
+
+
+def score_detail_json(df: DataFrame, key: str, tree: Mapping[str, Mapping], out: str = "detail") -> DataFrame:
+    """``{module: {"score": m_<module>, "detail": {indicator: value}}}`` as JSON per row."""
+    modules = [F.struct(F.col(f"m_{m}").alias("score"),
+                        F.struct(*[F.col(i).alias(i) for i in spec["indicators"]]).alias("detail")).alias(m)
+               for m, spec in tree.items()]
+    return df.select(key, F.to_json(F.struct(*modules), {"ignoreNullFields": "false"}).alias(out))
