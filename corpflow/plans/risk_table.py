@@ -4,6 +4,8 @@ The run is built for a long job on a large cluster:
 
 * indicators made only of measures are computed together, one aggregate per
   fact table and window, so each fact table is scanned once for all of them;
+* indicators with their own frames are staged ``batch_size`` at a time (one by
+  default: many small concurrent jobs measured faster than fewer wide ones);
 * every indicator group is staged to Parquet before the merge, which cuts the
   lineage (a lost executor recomputes one stage, not the whole plan) and keeps
   the final plan small;
@@ -41,7 +43,7 @@ def wide_columns(spec: IndicatorSpec) -> list[tuple[str, str]]:
 
 
 def build_risk_table(inputs: Inputs, specs: list[IndicatorSpec], table_dir: str, as_of: str,
-                     parallelism: int = 8) -> DataFrame:
+                     parallelism: int = 8, batch_size: int = 1) -> DataFrame:
     spark = inputs.spark
     scratch = RunScratch(spark, os.path.join(table_dir + "_staging", as_of))
     named = inputs.registry().select(
@@ -56,7 +58,7 @@ def build_risk_table(inputs: Inputs, specs: list[IndicatorSpec], table_dir: str,
 
     def stage(group: list[IndicatorSpec]) -> list[DataFrame]:
         try:
-            name = group[0].name if len(group) == 1 else "shared_measures"
+            name = group[0].name if len(group) == 1 else f"{group[0].name}_batch{len(group)}"
             renamed = compute_indicators(inputs, group).select(
                 "corp_code", *[F.col(src).alias(tgt) for spec in group for src, tgt in wide_columns(spec)])
             return [stage_parquet(renamed, scratch.sub(name))]
@@ -69,7 +71,7 @@ def build_risk_table(inputs: Inputs, specs: list[IndicatorSpec], table_dir: str,
 
     # Independent groups run as concurrent Spark jobs; the cluster scheduler
     # interleaves their tasks.
-    groups = ([shared] if shared else []) + [[s] for s in separate]
+    groups = ([shared] if shared else []) + [separate[i:i + batch_size] for i in range(0, len(separate), batch_size)]
     for table in DATE_COLUMNS:
         inputs.anchor(table)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
