@@ -17,6 +17,7 @@ Conventions used throughout:
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -801,23 +802,31 @@ def rmb_exp_pay_circle_spec(low: float = 0.7, high: float = 1.3, within_days: in
     payee, the company's ledger shows a credit from the same counterparty
     within ``within_days`` days of a size within (low, high) of the payment.
 
-    The pairing join is on (company, counterparty key, period bucket), so the
-    candidate pairs of a busy counterparty are limited to neighbouring periods.
+    The pairing join is on (company, counterparty key, period bucket, amount
+    bucket): amounts are bucketed on a log scale with buckets as wide as the
+    (low, high) band, so a credit can only match a payment of its own or a
+    neighbouring amount bucket. Exact repeats are dropped first, since they
+    cannot change whether a match exists. The exact date and ratio test is
+    applied after the join, so the buckets only skip pairs that cannot match.
     """
 
     def frame(inputs: Inputs) -> DataFrame:
+        width = math.log(high / low)
         pays = inputs.window("fx_payments").where(
             (F.col("tx_ccy_code") == "CNY") & (F.col("tx_amt_usd") > 0)).select(
             "corp_code", "pay_date", "tx_amt_usd", name_key("cp_rcver_name").alias("key")).where(
-            F.col("key").isNotNull())
-        pays = pays.withColumn("bucket", F.floor(_days("pay_date") / within_days))
+            F.col("key").isNotNull()).distinct()
+        pays = pays.withColumn("bucket", F.floor(_days("pay_date") / within_days)).withColumn(
+            "amount_bucket", F.floor(F.log("tx_amt_usd") / width))
         credits = inputs.table("acct_ledger").where(F.col("credit_amt_usd") > 0).select(
             "corp_code", "deal_date", "credit_amt_usd", name_key("cp_name").alias("key")).where(
-            F.col("key").isNotNull())
+            F.col("key").isNotNull()).distinct()
         base_bucket = F.floor(_days("deal_date") / within_days)
-        credits = credits.withColumn("bucket", F.explode(F.array(base_bucket, base_bucket - 1)))
+        base_amount = F.floor(F.log("credit_amt_usd") / width)
+        credits = credits.withColumn("bucket", F.explode(F.array(base_bucket, base_bucket - 1))).withColumn(
+            "amount_bucket", F.explode(F.array(base_amount - 1, base_amount, base_amount + 1)))
         ratio = F.col("credit_amt_usd") / F.col("tx_amt_usd")
-        hits = pays.join(credits, ["corp_code", "key", "bucket"]).where(
+        hits = pays.join(credits, ["corp_code", "key", "bucket", "amount_bucket"]).where(
             (F.col("deal_date") >= F.col("pay_date")) & (F.datediff("deal_date", "pay_date") <= within_days)
             & (ratio > low) & (ratio < high))
         return _flag_frame(hits, "rmb_exp_pay_circle__f")
