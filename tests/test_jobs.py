@@ -10,6 +10,7 @@ import csv
 import datetime as dt
 import glob
 import json
+import math
 import os
 
 import pytest
@@ -270,3 +271,50 @@ def test_industry_monthly_stocks(spark, tiny_dir):
     assert (march["n_new"], march["n_active"], march["n_companies"]) == (1, 1, 1)
     assert rows[("industry", "F51", D(2022, 1, 1))]["n_active"] == 1
     assert rows[("section", "F", D(2024, 3, 1))]["n_relocated"] == 1
+
+
+def test_credit_standing_matches_formula(spark, tiny_dir):
+    from corpflow.plans.indices import credit_standing
+
+    def score(found, capital, active, listed, flags, as_of):
+        age = min(max((as_of - found).days // 365, 0), 20) if found else 0
+        cap = min(math.log10((capital or 0.0) + 1) * 10, 40.0)
+        return 450 + age * 3 + max(cap, 0.0) + active * 30 + listed * 20 - flags * 15
+
+    rows = {r["corp_code"]: r for r in credit_standing(spark, tiny_dir).collect()}
+    a_now = score(D(2015, 1, 1), 1200.0, 1, 1, 0, D(2024, 3, 31))
+    a_before = score(D(2015, 1, 1), 1000.0, 1, 1, 0, D(2024, 2, 29))
+    b_now = score(D(2024, 3, 5), 50.0, 1, 0, 1, D(2024, 3, 31))
+    c_now = score(None, None, 0, 0, 0, D(2024, 3, 31))
+    assert rows["A"]["score"] == pytest.approx(a_now) and rows["A"]["trend"] == "up"
+    assert rows["B"]["score"] == pytest.approx(b_now) and rows["B"]["trend"] == "new"
+    assert rows["C"]["score"] == pytest.approx(c_now) and rows["C"]["trend"] == "flat"
+    assert rows["A"]["score_band"] == "fair" and rows["C"]["score_band"] == "very_poor"
+    assert (rows["A"]["region_band"], rows["B"]["region_band"], rows["C"]["region_band"]) == (60, 100, 100)
+
+
+def test_risk_features_from_records_and_shared_phones(spark, tiny_dir):
+    from corpflow.plans.indices import risk_features, risk_scorecard
+    from corpflow.plans.inputs import Inputs
+
+    rows = {r["corp_code"]: r for r in risk_features(Inputs(spark, tiny_dir), D(2024, 3, 31)).collect()}
+    assert (rows["B"]["n_penalty"], rows["B"]["n_court_notice"], rows["B"]["n_default"]) == (1, 1, 0)
+    assert (rows["A"]["n_shared_contact_phone"], rows["B"]["n_shared_contact_phone"]) == (1, 1)
+    assert (rows["C"]["no_valid_phone"], rows["C"]["inactive"], rows["A"]["inactive"]) == (1, 1, 0)
+    assert rows["A"]["n_related"] == 1 and rows["A"]["age_years"] == 9
+    card = {r["corp_code"]: r for r in risk_scorecard(spark, tiny_dir).collect()}
+    assert all(7.0 <= r["risk_score"] <= 99.0 for r in card.values())
+    assert card["B"]["risk_points"] > card["A"]["risk_points"]
+
+
+def test_scorecards_stay_in_range(spark, tiny_dir):
+    from corpflow.plans.indices import attraction_scorecard, investment_scorecard, technology_scorecard
+
+    for frame, cols in ((investment_scorecard(spark, tiny_dir), ["m_scale", "m_profitability", "total"]),
+                        (technology_scorecard(spark, tiny_dir, year=2023), ["total"]),
+                        (attraction_scorecard(spark, tiny_dir), ["value_score", "feasibility_score", "score"])):
+        rows = frame.collect()
+        assert rows
+        for r in rows:
+            for c in cols:
+                assert r[c] is None or -1e-9 <= r[c] <= 99.0 + 1e-9
