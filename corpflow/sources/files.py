@@ -58,14 +58,20 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
-                     n_files: int | None = None) -> None:
+                     n_files: int | None = None, files_per_partition: int | None = None) -> None:
     """Idempotently replace the partitions present in ``df`` (others stay).
 
-    ``n_files`` bounds the files per partition by hash-partitioning on the
-    partition columns first.
+    ``n_files`` hash-partitions on the partition columns first (one task per
+    partition value). ``files_per_partition`` instead spreads each partition
+    value over that many tasks by a hash of the row, so a large partition is
+    written in parallel while each folder still gets a bounded number of
+    files; the hash makes a retried task write the same rows.
     """
     out = df
-    if n_files:
+    if files_per_partition:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        out = out.withColumn("_file", bucket).repartition(*partition_cols, "_file").drop("_file")
+    elif n_files:
         out = out.repartition(n_files, *partition_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
