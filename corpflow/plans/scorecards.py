@@ -128,8 +128,9 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed_features(Inputs(spark, data_dir))
 
 
-def minmax_scores(inputs: Inputs, negative: Sequence[str] = ()) -> DataFrame:
-    return minmax_scale(imputed_features(inputs), FEATURES, ["industry_code"], negative=negative)
+def minmax_scores(inputs: Inputs, negative: Sequence[str] = (), imputed: DataFrame | None = None) -> DataFrame:
+    base = imputed if imputed is not None else imputed_features(inputs)
+    return minmax_scale(base, FEATURES, ["industry_code"], negative=negative)
 
 
 def score_minmax(spark: SparkSession, data_dir: str, negative: Sequence[str] = ()) -> DataFrame:
@@ -159,7 +160,8 @@ def score_stretch(spark: SparkSession, data_dir: str, floor: float = 40.0) -> Da
 def score_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long table of each company's imputed features, their scores and a risk class per score."""
     inputs = Inputs(spark, data_dir)
-    return explain_scores(imputed_features(inputs), minmax_scores(inputs), "registry_id", FEATURES)
+    imputed = imputed_features(inputs)
+    return explain_scores(imputed, minmax_scores(inputs, imputed=imputed), "registry_id", FEATURES)
 
 
 # Default module tree of the financial scorecard: module -> weight and indicator scores.
