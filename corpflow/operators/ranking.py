@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 # Top-percent bands of a rank: the first edge with p < edge names the band.
 DEFAULT_BAND_EDGES = (5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100)
@@ -39,8 +38,10 @@ def value_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     Built to survive a group holding a third of all rows: rows are first
     counted per distinct value (combined map-side), the distinct values are
     range-partitioned by (group, value) and checkpointed so that a hot group
-    spans many partitions, and only one sum per (partition, group) goes to
-    the driver to turn partition-local running sums into group-wide ones.
+    spans many partitions with stable partition ids, running sums are taken
+    inside each partition, and each partition's offset within its group comes
+    from the sums of the group's earlier partitions: a window with at most
+    one row per partition and group. Nothing is collected to the driver.
     Values must not be NULL.
     """
     from corpflow.session import cut_lineage
@@ -50,30 +51,18 @@ def value_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(counts.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group], F.col("_x")))
     with_pid = ranged.withColumn("_pid", F.spark_partition_id())
-    sums = with_pid.groupBy("_pid", *group).agg(F.sum("_n").alias("_s")).collect()
-    running: dict[tuple, int] = {}
-    offsets = []
-    for row in sorted(sums, key=lambda r: r["_pid"]):
-        key = tuple(row[g] for g in group)
-        offsets.append((row["_pid"], *key, running.get(key, 0)))
-        running[key] = running.get(key, 0) + row["_s"]
-    schema = StructType([StructField("_pid", IntegerType())] + [
-        StructField(f"_o_{g}", ranged.schema[g].dataType) for g in group] + [StructField("_off", LongType())])
-    offset_frame = spark.createDataFrame([(*o[:-1], o[-1]) for o in offsets], schema)
-    totals_schema = StructType([StructField(f"_t_{g}", ranged.schema[g].dataType) for g in group] + [
-        StructField("_total", LongType())])
-    totals = spark.createDataFrame([(*k, v) for k, v in running.items()], totals_schema)
+    sums = with_pid.groupBy("_pid", *group).agg(F.sum("_n").alias("_s"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sums.select(F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group],
+                          F.coalesce(F.sum("_s").over(earlier), F.lit(0)).cast("long").alias("_off"),
+                          F.sum("_s").over(whole).cast("long").alias("_total"))
     w = Window.partitionBy("_pid", *group).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = with_pid.withColumn("_cum", F.sum("_n").over(w))
-    cond = cum["_pid"] == offset_frame["_pid"]
+    cond = cum["_pid"] == offsets["_o_pid"]
     for g in group:
-        cond = cond & cum[g].eqNullSafe(offset_frame[f"_o_{g}"])
-    joined = cum.join(offset_frame, cond).drop(offset_frame["_pid"])
-    cond = None
-    for g in group:
-        part = joined[g].eqNullSafe(totals[f"_t_{g}"])
-        cond = part if cond is None else cond & part
-    joined = joined.join(totals, cond) if cond is not None else joined.join(totals)
+        cond = cond & cum[g].eqNullSafe(offsets[f"_o_{g}"])
+    joined = cum.join(offsets, cond)
     return joined.select(*group, "_x", "_n", (F.col("_off") + F.col("_cum") - F.col("_n")).alias("_below"), "_total")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from corpflow.functions.clean import is_mobile, name_key, name_key_range, null_if_placeholder, raw_phone_digits, strip_ws
+from corpflow.functions.clean import is_mobile, name_key, name_key_range, null_if_placeholder, raw_phone_digits
 from corpflow.operators.graph import party_ends
 from corpflow.operators.ranking import value_ranks
 from corpflow.operators.indicators import (

@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from corpflow.functions.clean import band, clean_address, filter_codes, party_kind, recode, scrub_text
 from corpflow.functions.jsontext import json_keys_by_value, json_latest_date
