@@ -4,7 +4,7 @@
     python -m corpflow risk_table.risk_indicator_table /data/warehouse /data/out/risk --shuffle-partitions 2000
 
 The job is ``<module>.<function>`` of ``corpflow.plans`` (or ``sources.ingest.ingest_fx_reports``); it is
-called with (spark, data_dir) and its DataFrame is written to the output folder, replacing it.
+called with (spark, data_dir) and its DataFrame is written to the output folder, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="corpflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function, e.g. registry.company_master")
     parser.add_argument("data_dir", help="folder with one Parquet dataset per input table")
-    parser.add_argument("output", help="folder the result is written to (replaced)")
+    parser.add_argument("output", help="new folder the result is written to")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--output-dir", default=None, help="root for tables that jobs publish (corpflow.output.dir)")
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"{package}.{module_name}"), function_name)
     extra = {"corpflow.output.dir": args.output_dir} if args.output_dir else None
     spark = build_session(args.master, "corpflow-" + function_name, args.shuffle_partitions, extra)
-    job(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    job(spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 
 

@@ -22,7 +22,7 @@ from corpflow.operators.summaries import count_map, hierarchy_totals as hierarch
 from corpflow.plans.inputs import RUN_DATE, RUN_SNAPSHOT, Inputs
 from corpflow.plans.registry import registry_survivors
 from corpflow.session import output_root
-from corpflow.sources.files import kv_export, path_exists, write_partitions
+from corpflow.sources.files import kv_export, path_exists, run_folder, write_partitions
 
 
 class EmptyPeriodError(ValueError):
@@ -106,12 +106,12 @@ def event_count_maps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Per company and record type, a JSON map of adverse records per month, exported as key-value lines.
 
     The export is ``rowkey<TAB>counts`` text, range-partitioned and sorted by
-    rowkey (``out_dir``, default ``exports/event_count_maps`` under the
-    output root).
+    rowkey, written to ``out_dir``, which must not exist yet (default: a new
+    run folder under ``exports/event_count_maps`` of the output root).
     """
     frame = event_count_frame(Inputs(spark, data_dir))
-    kv_export(frame, "rowkey", "counts", out_dir or os.path.join(output_root(spark), "exports", "event_count_maps"),
-              n_ranges)
+    path = out_dir or run_folder(os.path.join(output_root(spark), "exports", "event_count_maps"))
+    kv_export(frame, "rowkey", "counts", path, n_ranges)
     return frame
 
 

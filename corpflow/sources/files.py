@@ -82,10 +82,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: st
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", n_files: int | None = 1) -> None:
-    """CSV with header, UTF-8. ``n_files=1`` gives one file (the rows pass through one task)."""
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", n_files: int | None = 1,
+              mode: str = "errorifexists") -> None:
+    """CSV with header, UTF-8. ``n_files=1`` gives one file (the rows pass through one task).
+
+    An existing ``path`` is an error unless ``mode`` says otherwise.
+    """
     out = df.coalesce(n_files) if n_files else df
-    out.write.mode("overwrite").option("header", header).option("sep", sep).option("encoding", "UTF-8").csv(path)
+    out.write.mode(mode).option("header", header).option("sep", sep).option("encoding", "UTF-8").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True, sep: str = ",") -> DataFrame:
@@ -97,10 +101,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
     return df
 
 
-def write_json_lines(df: DataFrame, path: str, n_files: int | None = None) -> None:
+def write_json_lines(df: DataFrame, path: str, n_files: int | None = None, mode: str = "errorifexists") -> None:
     """JSON lines, non-ASCII kept as is, dates as ISO text."""
     out = df.repartition(n_files) if n_files else df
-    out.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", "false").json(path)
+    out.write.mode(mode).option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", "false").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -108,13 +112,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
-def write_text(df: DataFrame, column: str, path: str, n_files: int | None = None) -> None:
+def write_text(df: DataFrame, column: str, path: str, n_files: int | None = None, mode: str = "errorifexists") -> None:
+    """One line per row of ``column``, in ``n_files`` files when given."""
     out = df.select(F.col(column).cast("string").alias("value"))
     out = out.repartition(n_files) if n_files else out
-    out.write.mode("overwrite").text(path)
+    out.write.mode(mode).text(path)
 
 
-def kv_export(df: DataFrame, key: str, value: str, path: str, n_ranges: int) -> None:
+def kv_export(df: DataFrame, key: str, value: str, path: str, n_ranges: int, mode: str = "errorifexists") -> None:
     """Load-ready ``rowkey<TAB>json`` lines, range-partitioned and sorted by key.
 
     Range partitioning makes every file cover one contiguous key range, which
@@ -123,7 +128,15 @@ def kv_export(df: DataFrame, key: str, value: str, path: str, n_ranges: int) ->
     """
     lines = (df.repartitionByRange(n_ranges, key).sortWithinPartitions(key)
              .select(F.concat_ws("\t", F.col(key), F.col(value)).alias("value")))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
+
+
+def run_folder(parent: str) -> str:
+    """A new folder name under ``parent`` for one run's export (UTC stamp and a random suffix)."""
+    import datetime as _dt
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{parent.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def envelope(df: DataFrame, topic: str, run_stamp: str) -> DataFrame:

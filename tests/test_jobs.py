@@ -318,3 +318,26 @@ def test_scorecards_stay_in_range(spark, tiny_dir):
         for r in rows:
             for c in cols:
                 assert r[c] is None or -1e-9 <= r[c] <= 99.0 + 1e-9
+
+
+def test_json_lines_text_and_envelope_round_trip(spark, tmp_path):
+    from corpflow.sources.files import envelope, read_json_lines, write_json_lines, write_text
+
+    df = spark.createDataFrame([("甲", D(2024, 3, 1), None), ("b", None, 2.5)], "name string, d date, v double")
+    path = str(tmp_path / "jsonl")
+    write_json_lines(df, path, n_files=1)
+    back = read_json_lines(spark, path, "name string, d date, v double")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    with pytest.raises(Exception):
+        write_json_lines(df, path)
+    bad = str(tmp_path / "bad.jsonl")
+    with open(bad, "w", encoding="utf-8") as handle:
+        handle.write('{"name": "x", "v": 1}\nnot json\n')
+    parsed = read_json_lines(spark, bad, "name string, v double").collect()
+    assert [(r["name"], r["v"]) for r in parsed] == [("x", 1.0), (None, None)]
+    wrapped = envelope(df, "company", "20240331").collect()
+    assert json.loads(wrapped[0]["value"]) == {"tn": "company", "data": {"name": "甲", "d": "2024-03-01"},
+                                               "stamp": "20240331"}
+    text_path = str(tmp_path / "text")
+    write_text(df, "name", text_path, n_files=1)
+    assert sorted(r["value"] for r in spark.read.text(text_path).collect()) == ["b", "甲"]
