@@ -341,3 +341,21 @@ def test_json_lines_text_and_envelope_round_trip(spark, tmp_path):
     text_path = str(tmp_path / "text")
     write_text(df, "name", text_path, n_files=1)
     assert sorted(r["value"] for r in spark.read.text(text_path).collect()) == ["b", "甲"]
+
+
+def test_graph_person_and_guarantee_edges(spark, tiny_dir):
+    import hashlib
+
+    from corpflow.plans.graphs import graph_tables
+    from corpflow.plans.inputs import Inputs
+
+    def md5(text):
+        return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+    tables = graph_tables(Inputs(spark, tiny_dir), "20240331")
+    roles = sorted((r["src_id"], r["dst_id"], r["role"]) for r in tables["person_role"][0].collect())
+    assert roles == sorted([(md5("person|pp"), md5("company|B"), "director"), (md5("person|pp"), md5("company|B"), "legal_rep")])
+    persons = {r["person_key"]: r["name"] for r in tables["person"][0].collect()}
+    assert persons == {"pp": "张三"}
+    company_ids = {r["vertex_id"] for r in tables["company"][0].collect()}
+    assert {md5(f"company|{c}") for c in "ABC"} == company_ids
