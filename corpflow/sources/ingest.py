@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from corpflow.functions.clean import PLACEHOLDERS, null_if_placeholder, strip_ws
 from corpflow.operators.entities import first_by_order
@@ -78,7 +79,8 @@ def ingest_flows(spark: SparkSession, data_dir: str, table_dir: str, quarantine_
                      files_per_partition=files_per_month)
     if not path_exists(spark, table_dir):
         return good.where(F.lit(False))
-    stored = spark.read.parquet(table_dir)
+    schema = StructType([f for f in good.schema.fields] + [StructField("biz_month", StringType())])
+    stored = spark.read.schema(schema).parquet(table_dir)
     return stored.select(*FLOW_COLUMNS)
 
 

@@ -12,13 +12,15 @@ because this library deletes only what it wrote in the same run.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corpflow.operators.snapshots import retention_keep
-from corpflow.sources.files import list_dirs
+from corpflow.sources.files import list_dirs, read_small_text, write_small_text
 
 
 def _new_version_name() -> str:
@@ -31,12 +33,18 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return max(versions) if versions else None
 
 
+SCHEMA_FILE = "_schema.json"
+
+
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of the store (partition column types as written)."""
+    """The current version of the store, with the schema it was published with (also when it is empty)."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no version in snapshot store {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{version}")
+    path = f"{root.rstrip('/')}/{version}"
+    schema = read_small_text(spark, f"{path}/{SCHEMA_FILE}")
+    reader = spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else spark.read
+    return reader.parquet(path)
 
 
 def publish_version(df: DataFrame, root: str, part: str = "dt", files_per_partition: int = 1) -> str:
@@ -48,7 +56,10 @@ def publish_version(df: DataFrame, root: str, part: str = "dt", files_per_partit
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
     laid_out = df.withColumn("_bucket", bucket).repartition(F.col(part), F.col("_bucket")).drop("_bucket")
     name = _new_version_name()
-    laid_out.write.mode("errorifexists").partitionBy(part).parquet(f"{root.rstrip('/')}/{name}")
+    path = f"{root.rstrip('/')}/{name}"
+    laid_out.write.mode("errorifexists").partitionBy(part).parquet(path)
+    ordered = StructType([f for f in df.schema.fields if f.name != part] + [df.schema[part]])
+    write_small_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", ordered.json())
     return name
 
 
