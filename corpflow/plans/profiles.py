@@ -44,8 +44,9 @@ EVENT_POLARITY = {
 def activity_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE,
                      dt: str = RUN_SNAPSHOT, previous_dt: str = PREVIOUS_SNAPSHOT) -> DataFrame:
     """Per company of the run snapshot: this-month and all-time counts of cases, penalties, enforcement
-    and arrears records, job posts and headcount, news mentions, and the address before and after the
-    latest snapshot change. Permit, tender and IP counts have no input table and are left out."""
+    and arrears records, job posts and headcount, news mentions, the address before and after the
+    latest snapshot change, and the most frequent news event type with its polarity. Permit, tender
+    and IP counts have no input table and are left out."""
     inputs = Inputs(spark, data_dir)
     month = F.lit(_dt.date(as_of.year, as_of.month, 1))
     survivors = registry_survivors(inputs, dt)
@@ -62,21 +63,32 @@ def activity_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_D
         F.coalesce(F.sum(F.when(post_month, headcount("headcount_text"))), F.lit(0)).alias("heads_month"),
         F.sum(headcount("headcount_text")).alias("heads_all"))
     news = inputs.table("news_items")
-    mentions = news.select("news_id", "pub_time", F.explode(F.array(strip_ws("subject_name"), strip_ws("object_name"))).alias("name"))
+    mentions = news.select("news_id", "pub_time", "event_type",
+                           F.explode(F.array(strip_ws("subject_name"), strip_ws("object_name"))).alias("name"))
     names = survivors.select("corp_code", F.col("company_name").alias("name")).where(F.col("name").isNotNull())
-    news_counts = mentions.join(names, "name").groupBy("corp_code").agg(
+    matched = mentions.join(names, "name").select("corp_code", "news_id", "pub_time", "event_type").distinct()
+    news_counts = matched.groupBy("corp_code").agg(
         F.count_distinct(F.when(F.trunc(F.to_date("pub_time"), "month") == month, F.col("news_id"))).alias("news_month"),
         F.count_distinct("news_id").alias("news_all"))
+    by_type = matched.groupBy("corp_code", "event_type").agg(F.count(F.lit(1)).alias("_n"))
+    top_type = by_type.groupBy("corp_code").agg(
+        F.min(F.struct((-F.col("_n")).alias("_o"), F.col("event_type").alias("t"))).alias("_top")).select(
+        "corp_code", F.col("_top.t").alias("top_event_type"))
     before = registry_survivors(inputs, previous_dt).select("corp_code", F.col("address").alias("address_before"))
     out = (survivors.select("corp_code", "registry_id", F.col("address").alias("address_after"))
            .join(rec, "registry_id", "left").join(hires, "registry_id", "left")
-           .join(news_counts, "corp_code", "left").join(before, "corp_code", "left"))
+           .join(news_counts, "corp_code", "left").join(top_type, "corp_code", "left").join(before, "corp_code", "left"))
     counts = [c for c in out.columns if c.endswith("_month") or c.endswith("_all")]
-    for c in counts:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
+    out = out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in counts else F.col(c)
+                       for c in out.columns])
     moved = F.coalesce(~F.col("address_before").eqNullSafe(F.col("address_after")), F.lit(False))
+    polarity = None
+    for event, label in EVENT_POLARITY.items():
+        cond = F.col("top_event_type") == event
+        polarity = F.when(cond, F.lit(label)) if polarity is None else polarity.when(cond, F.lit(label))
     return out.select("corp_code", *sorted(counts), "address_before", "address_after",
-                      F.when(F.col("address_before").isNotNull() & moved, 1).otherwise(0).alias("address_changed"))
+                      F.when(F.col("address_before").isNotNull() & moved, 1).otherwise(0).alias("address_changed"),
+                      "top_event_type", polarity.alias("top_polarity"))
 
 
 def quarter_growth(recent: F.Column, prior: F.Column) -> F.Column:
@@ -121,8 +133,8 @@ def activity_changes(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_D
 
 
 def company_dossier(spark: SparkSession, data_dir: str, listed_only: bool = True, dt: str = RUN_SNAPSHOT,
-                    previous_dt: str = PREVIOUS_SNAPSHOT) -> DataFrame:
-    """Dossier of a cohort (listed companies by default) as a long table
+                    previous_dt: str = PREVIOUS_SNAPSHOT, cohort: DataFrame | None = None) -> DataFrame:
+    """Dossier of a cohort (``cohort`` rows of registry_id, else listed companies by default) as a long table
     (corp_code, section, item_key, item_name, detail, item_date).
 
     Sections: ``basics`` (the survivor record as JSON), ``change`` (fields that
@@ -133,8 +145,11 @@ def company_dossier(spark: SparkSession, data_dir: str, listed_only: bool = True
     """
     inputs = Inputs(spark, data_dir)
     survivors = registry_survivors(inputs, dt)
-    cohort = survivors.where(F.col("is_listed") == 1) if listed_only else survivors
-    cohort = cohort.where(F.col("registry_id").isNotNull())
+    if cohort is not None:
+        chosen = survivors.join(cohort.select("registry_id"), "registry_id", "left_semi")
+    else:
+        chosen = survivors.where(F.col("is_listed") == 1) if listed_only else survivors
+    cohort = chosen.where(F.col("registry_id").isNotNull())
     ids = cohort.select("corp_code", "registry_id", "company_name")
     basics = cohort.select("corp_code", F.lit("basics").alias("section"), F.col("registry_id").alias("item_key"),
                            F.col("company_name").alias("item_name"),
