@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from corpflow.session import build_session
+from corpflow.session import build_session, size_shuffle_partitions
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -21,7 +21,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with one Parquet dataset per input table")
     parser.add_argument("output", help="new folder the result is written to")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
-    parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="shuffle partitions; 0 sizes them from the input (about 256 MB each)")
     parser.add_argument("--output-dir", default=None, help="root for tables that jobs publish (corpflow.output.dir)")
     args = parser.parse_args(argv)
 
@@ -29,7 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     package = "corpflow" if module_name.startswith("sources.") else "corpflow.plans"
     job = getattr(importlib.import_module(f"{package}.{module_name}"), function_name)
     extra = {"corpflow.output.dir": args.output_dir} if args.output_dir else None
-    spark = build_session(args.master, "corpflow-" + function_name, args.shuffle_partitions, extra)
+    fixed = args.shuffle_partitions if args.shuffle_partitions else None
+    spark = build_session(args.master, "corpflow-" + function_name, fixed, extra)
+    if args.shuffle_partitions == 0:
+        size_shuffle_partitions(spark, args.data_dir)
     job(spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 

@@ -80,3 +80,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size on storage of the given files or folders (a metadata call per path, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        if fs.exists(hadoop_path):
+            total += fs.getContentSummary(hadoop_path).getLength()
+    return int(total)
+
+
+def size_shuffle_partitions(spark: SparkSession, data_dir: str, target_bytes: int = 256 << 20,
+                            minimum: int = 200, maximum: int = 100000) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so that one shuffle partition holds about ``target_bytes`` of input.
+
+    AQE then coalesces partitions that turn out small, so sizing for the input is an upper bound that keeps
+    each task's share of a large shuffle within executor memory. Returns the number set.
+    """
+    from corpflow.sources.tables import SCHEMAS, table_path
+
+    size = input_bytes(spark, [table_path(data_dir, name) for name in SCHEMAS])
+    parts = max(minimum, min(maximum, -(-size // target_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return parts

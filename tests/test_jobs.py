@@ -359,3 +359,18 @@ def test_graph_person_and_guarantee_edges(spark, tiny_dir):
     assert persons == {"pp": "张三"}
     company_ids = {r["vertex_id"] for r in tables["company"][0].collect()}
     assert {md5(f"company|{c}") for c in "ABC"} == company_ids
+
+
+def test_shuffle_partitions_sized_from_input(spark, tiny_dir):
+    from corpflow.session import input_bytes, size_shuffle_partitions
+    from corpflow.sources.tables import SCHEMAS, table_path
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, [table_path(tiny_dir, name) for name in SCHEMAS])
+        assert size > 0
+        assert size_shuffle_partitions(spark, tiny_dir, target_bytes=4096, minimum=1) == -(-size // 4096)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(-(-size // 4096))
+        assert size_shuffle_partitions(spark, tiny_dir) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
