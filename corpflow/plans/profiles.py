@@ -13,8 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpflow.functions.clean import headcount, null_if_placeholder, strip_ws
+from corpflow.functions.clean import headcount, null_if_placeholder, parse_percent, strip_ws
+from corpflow.operators.entities import first_by_order
 from corpflow.operators.graph import party_ends
+from corpflow.operators.summaries import count_map
 from corpflow.plans.graphs import neighbor_change
 from corpflow.plans.inputs import PREVIOUS_SNAPSHOT, RUN_DATE, RUN_SNAPSHOT, Inputs
 from corpflow.plans.registry import registry_survivors
@@ -253,3 +255,42 @@ def news_event_digest(spark: SparkSession, data_dir: str, dt: str = RUN_SNAPSHOT
            .join(nearest, "subject", "left"))
     return out.select("event_type", "subject", "object", "heat", "n_items", "first_time", "last_time", "polarity",
                       F.coalesce("subject_listed", F.lit(0)).alias("subject_listed"), "nearest_listed", "nearest_degree")
+
+
+def investor_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE, young_years: int = 3,
+                     dt: str = RUN_SNAPSHOT) -> DataFrame:
+    """Investor profiles from the ownership edges: per holder (company or person), the investees, the
+    capital they hold (stake x registered capital, 10k CNY, over investees with a known stake), a risk
+    appetite (share of investees that are under ``young_years`` old or carry adverse records) and JSON maps
+    of investees by industry, province and founding year (unknown values as ``other``).
+
+    Per-holder work is aggregation only, so an investor holding a third of all edges is reduced map-side.
+    """
+    inputs = Inputs(spark, data_dir)
+    edges = inputs.table("party_relations").where(F.col("position").isin("股东", "投资")).select(
+        F.col("source_key").alias("investor_key"), strip_ws("source_name").alias("investor_name"),
+        F.col("source_isperson").alias("is_person"), F.col("destination_key").alias("registry_id"),
+        parse_percent("stake_ratio").alias("stake"))
+    holdings = edges.groupBy("investor_key", "registry_id").agg(
+        F.max("stake").alias("stake"), F.min("investor_name").alias("investor_name"), F.max("is_person").alias("is_person"))
+    survivors = registry_survivors(inputs, dt).where(F.col("registry_id").isNotNull())
+    investees = first_by_order(survivors.select("registry_id", "corp_code", "industry_code", "province_code",
+                                                "found_date", "reg_capital"), ["registry_id"], [("corp_code", False)])
+    flagged = inputs.table("adverse_records").where(F.col("registry_id").isNotNull()).select("registry_id").distinct() \
+        .withColumn("_adverse", F.lit(1))
+    rows = holdings.join(investees, "registry_id", "left").join(flagged, "registry_id", "left")
+    young = F.coalesce(F.floor(F.datediff(F.lit(as_of), F.col("found_date")) / 365) < young_years, F.lit(False))
+    risky = young | F.col("_adverse").isNotNull()
+    summary = rows.groupBy("investor_key").agg(
+        F.min("investor_name").alias("investor_name"), F.max("is_person").alias("is_person"),
+        F.count(F.lit(1)).alias("n_investees"),
+        F.sum(F.col("stake") * F.col("reg_capital")).alias("funds_10k_cny"),
+        (F.sum(risky.cast("int")) / F.count(F.lit(1))).alias("risk_appetite"))
+    other = F.lit("other")
+    maps = [count_map(rows, ["investor_key"], F.coalesce(F.col("industry_code"), other), "by_industry", None),
+            count_map(rows, ["investor_key"], F.coalesce(F.col("province_code"), other), "by_province", None),
+            count_map(rows, ["investor_key"], F.coalesce(F.year("found_date").cast("string"), other), "by_year", None)]
+    out = summary
+    for frame in maps:
+        out = out.join(frame, "investor_key")
+    return out

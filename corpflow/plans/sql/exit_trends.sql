@@ -1,0 +1,9 @@
+-- Cumulative financing, listing and merger news per industry at the year ends 2019 to 2023.
+WITH names AS (SELECT company_name AS subject, min({'c': corp_code, 'i': industry_code}) AS c
+               FROM survivors('20240331') GROUP BY 1),
+e AS (SELECT n.news_id, n.event_type, CAST(n.pub_time AS DATE) AS day, names.c.c AS corp_code, names.c.i AS industry_code
+      FROM news_items n JOIN names ON names.subject = trimws(n.subject_name)
+      WHERE n.event_type IN ('financing', 'listing', 'merger')),
+cuts AS (SELECT make_date(y, 12, 31) AS year_end FROM range(2019, 2024) t(y))
+SELECT e.industry_code, e.event_type, cuts.year_end, count(DISTINCT e.corp_code) AS n_companies, count(*) AS n_events
+FROM e JOIN cuts ON e.day <= cuts.year_end GROUP BY 1, 2, 3
