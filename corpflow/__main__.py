@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --master yarn -m corpflow registry.company_master /data/warehouse /data/out/company_master
+    spark-submit --master yarn --py-files corpflow.zip corpflow/__main__.py registry.company_master /data/warehouse /data/out/cm
     python -m corpflow risk_table.risk_indicator_table /data/warehouse /data/out/risk --shuffle-partitions 2000
 
 The job is ``<module>.<function>`` of ``corpflow.plans`` (or ``sources.ingest.ingest_fx_reports``); it is
