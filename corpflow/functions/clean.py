@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 # Text values that mean "missing" in the source systems (compared after trimming).
 PLACEHOLDERS = ("", " ", "null", "NULL", "None", "N/A", "--")
 
-# White space removed by trimming: ASCII white space, no-break space and the
-# full-width (ideographic) space used in Chinese text.
-_WS = r"[\s 　]"
+# White space removed by trimming: ASCII white space (space, tab, line feed, vertical tab, form feed and
+# carriage return, as in regular-expression \s), the no-break space and the full-width (ideographic) space
+# used in Chinese text.
+WS_CHARS = " \t\n\x0b\x0c\r\u00a0\u3000"
 
 
 def _c(col: str | Column) -> Column:
@@ -24,8 +25,8 @@ def _c(col: str | Column) -> Column:
 
 
 def strip_ws(col: str | Column) -> Column:
-    """Trim leading and trailing white space, including full-width spaces and tabs."""
-    return F.regexp_replace(_c(col), rf"^{_WS}+|{_WS}+$", "")
+    """Trim leading and trailing white space, including full-width spaces and tabs (no regular expression)."""
+    return F.btrim(_c(col), F.lit(WS_CHARS))
 
 
 def null_if_placeholder(col: str | Column, tokens: Iterable[str] = PLACEHOLDERS) -> Column:
