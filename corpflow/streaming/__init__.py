@@ -1,0 +1,6 @@
+"""Streaming: intentionally empty.
+
+The jobs of this library are batch jobs over dated snapshots and fact tables. Incremental work is expressed in
+batch form instead: snapshot diffs and change logs (``operators.snapshots``), period appends that replace one
+partition (``plans.reports.append_period``) and idempotent re-ingestion (``sources.ingest``).
+"""
