@@ -1,0 +1,34 @@
+-- Per investor of the ownership edges: investees, stake-weighted registered capital, the share of investees under
+-- three years old (as of 2024-03-31) or with adverse records, and JSON maps of investees by industry, province and
+-- founding year (unknown as 'other').
+WITH e AS (
+    SELECT source_key AS investor_key, trimws(source_name) AS investor_name, source_isperson AS is_person,
+           destination_key AS registry_id,
+           CASE WHEN replace(trimws(stake_ratio), ',', '') IS NULL THEN NULL WHEN replace(trimws(stake_ratio), ',', '') = '' THEN 0.0
+                WHEN regexp_full_match(replace(trimws(stake_ratio), ',', ''), '-?[0-9]+(\.[0-9]+)?%')
+                THEN TRY_CAST(rtrim(replace(trimws(stake_ratio), ',', ''), '%') AS DOUBLE) / 100.0
+                WHEN regexp_full_match(replace(trimws(stake_ratio), ',', ''), '-?[0-9]+(\.[0-9]+)?')
+                THEN TRY_CAST(replace(trimws(stake_ratio), ',', '') AS DOUBLE) END AS stake
+    FROM party_relations WHERE position IN ('股东', '投资')),
+h AS (SELECT investor_key, registry_id, max(stake) AS stake, min(investor_name) AS investor_name, max(is_person) AS is_person
+      FROM e GROUP BY 1, 2),
+i AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT registry_id, industry_code, province_code, found_date, reg_capital,
+                 row_number() OVER (PARTITION BY registry_id ORDER BY corp_code) AS rn
+          FROM survivors('20240331') WHERE registry_id IS NOT NULL) WHERE rn = 1),
+a AS (SELECT DISTINCT registry_id FROM adverse_records WHERE registry_id IS NOT NULL),
+r AS (SELECT h.*, i.industry_code, i.province_code, i.found_date, i.reg_capital,
+             (coalesce(floor(datediff('day', i.found_date, DATE '2024-03-31') / 365) < 3, false)
+              OR a.registry_id IS NOT NULL) AS risky
+      FROM h LEFT JOIN i USING (registry_id) LEFT JOIN a ON a.registry_id = h.registry_id),
+mi AS (SELECT investor_key, coalesce(industry_code, 'other') AS k, count(*) AS n FROM r GROUP BY 1, 2),
+mp AS (SELECT investor_key, coalesce(province_code, 'other') AS k, count(*) AS n FROM r GROUP BY 1, 2),
+my AS (SELECT investor_key, coalesce(CAST(year(found_date) AS VARCHAR), 'other') AS k, count(*) AS n FROM r GROUP BY 1, 2),
+ji AS (SELECT investor_key, CAST(to_json(map(list(k ORDER BY k), list(n ORDER BY k))) AS VARCHAR) AS by_industry FROM mi GROUP BY 1),
+jp AS (SELECT investor_key, CAST(to_json(map(list(k ORDER BY k), list(n ORDER BY k))) AS VARCHAR) AS by_province FROM mp GROUP BY 1),
+jy AS (SELECT investor_key, CAST(to_json(map(list(k ORDER BY k), list(n ORDER BY k))) AS VARCHAR) AS by_year FROM my GROUP BY 1),
+s AS (SELECT investor_key, min(investor_name) AS investor_name, max(is_person) AS is_person, count(*) AS n_investees,
+             sum(stake * reg_capital) AS funds_10k_cny, sum(CAST(risky AS INTEGER)) / count(*) AS risk_appetite
+      FROM r GROUP BY 1)
+SELECT s.*, ji.by_industry, jp.by_province, jy.by_year
+FROM s JOIN ji USING (investor_key) JOIN jp USING (investor_key) JOIN jy USING (investor_key)
