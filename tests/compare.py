@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -29,6 +30,10 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v) for v in value.tolist())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
