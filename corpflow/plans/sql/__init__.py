@@ -17,6 +17,11 @@ def _read(file_name: str) -> str:
     return resources.files(__name__).joinpath(file_name).read_text(encoding="utf-8")
 
 
+def common_sql() -> str:
+    """The shared macros (text cleaning, survivors, features, scores) that every reference query starts with."""
+    return _read(COMMON)
+
+
 def reference_sql(name: str) -> str:
     """Shared macros followed by the text of ``<name>.sql``."""
     return _read(COMMON) + "\n" + _read(f"{name}.sql")
