@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpflow.llm.staging import staged
-from corpflow.llm.words import small_batches, split_words
+from corpflow.llm.words import joined, small_batches, split_words
 
 WORDS_KEPT = 400_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -55,14 +55,11 @@ class WordEncoder:
         words = split_words(texts)
         if not len(words.starts):
             return [np.empty(0, np.uint32)] * len(texts)
-        codes, forms = words.distinct()
+        codes, first = words.distinct()
+        forms = words.take(first)
         self._learn(forms)
-        ids = [self.known[form] for form in forms]
-        sizes = np.array([len(x) for x in ids])
-        begins = np.cumsum(sizes) - sizes
-        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
-        at = np.arange(ends[-1]) + np.repeat(begins[codes] - ends[:-1], sizes[codes])
-        return np.split(np.concatenate(ids)[at], ends[words.bounds[1:-1]])
+        ids, ends = joined([self.known[form] for form in forms], codes)
+        return np.split(ids, ends[words.bounds[1:-1]])
 
 
 @lru_cache(maxsize=2)

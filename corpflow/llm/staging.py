@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from corpflow.session import checkpoint_dir
 from corpflow.sources.files import stage_parquet
@@ -18,3 +18,14 @@ def staged(df: DataFrame) -> DataFrame:
     ``spark.checkpoint.dir``, which every executor sees.
     """
     return stage_parquet(df, f"{checkpoint_dir(df.sparkSession).rstrip('/')}/corpflow-staged/{uuid.uuid4().hex}")
+
+
+def shared_file(spark: SparkSession, data: bytes) -> str:
+    """Puts a file within reach of all executors; each fetches its own copy, at ``SparkFiles.get`` of this name."""
+    name = f"corpflow-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark).rstrip('/')}/{name}")
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    stream.write(data)
+    stream.close()
+    spark.sparkContext.addFile(path.toString())
+    return name

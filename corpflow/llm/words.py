@@ -25,8 +25,8 @@ _INVERSE = _U64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | _U64(1)
 _BYTES[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 _CASED = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64) | _U64(1)
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+IN_WORD = np.ones(256, dtype=bool)
+IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -97,19 +97,23 @@ class Words:
         np.multiply.accumulate(back, out=back)
         return mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
 
-    def distinct(self) -> tuple[np.ndarray, list[bytes]]:
-        """For each word the number of its form, and the forms as bytes in order of first use."""
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the number of its form, and where each form is first used."""
         codes, forms = pd.factorize(self.hashes(cased=True))
         first = np.empty(len(forms), np.int64)
         first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+        return codes, first
+
+    def take(self, which: np.ndarray) -> list[bytes]:
+        """The given words as bytes."""
         raw = self.data.tobytes()
-        return codes, [raw[a:b] for a, b in zip(self.starts[first].tolist(), self.ends[first].tolist(), strict=True)]
+        return [raw[a:b] for a, b in zip(self.starts[which].tolist(), self.ends[which].tolist(), strict=True)]
 
 
 def split_words(texts: pa.Array) -> Words:
     """Finds the words of every text; words never run across two texts."""
     data, offsets = text_bytes(texts)
-    inside = _IN_WORD[data]
+    inside = IN_WORD[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -127,3 +131,12 @@ def per_text(values: np.ndarray, bounds: np.ndarray, how: np.ufunc = np.add, emp
     if len(full):
         out[full] = how.reduceat(values, bounds[full])
     return out
+
+
+def joined(parts: list[np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``parts[code]`` of all ``codes`` in one array, and where each begins and the last ends."""
+    sizes = np.array([len(part) for part in parts])
+    begins = np.cumsum(sizes) - sizes
+    ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+    at = np.arange(ends[-1]) + np.repeat(begins[codes] - ends[:-1], sizes[codes])
+    return np.concatenate(parts)[at], ends
