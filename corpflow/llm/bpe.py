@@ -29,11 +29,14 @@ from tokenizers import Tokenizer
 
 from corpflow.llm.lexicon import Lexicon, compile_lexicon
 from corpflow.llm.staging import shared_file
+from corpflow.llm.tokens import SHIFTED, WordIds
 from corpflow.llm.words import IN_WORD, Words, joined, small_batches, text_bytes
 
 LEXICON_WORDS = 100_000
 TASK_WORDS = 50_000
 LONGEST_WORD = 64
+WORDS_KEPT = 300_000
+BATCH_BYTES = 2 << 20
 OTHER_SPACES = "[\u0085   -     　]"
 SPACE = 0x20
 
@@ -62,23 +65,10 @@ def split_units(texts: pa.Array, specials: tuple[str, ...] = ()) -> Words:
     return Words(data, offsets, starts, np.append(starts[1:], len(data)))
 
 
-def _library(settings: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(settings)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _specials(tokenizer: Tokenizer) -> tuple[str, ...]:
     return tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
 
-def _merge(tokenizer: Tokenizer, words: list[bytes]) -> list[np.ndarray]:
-    encoded = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-    return [np.array(e.ids, np.uint32) for e in encoded]
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[bytes] = Counter()
     for batch in small_batches(batches, "text"):
@@ -101,15 +91,16 @@ def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[bytes]:
 
 
 @lru_cache(maxsize=2)
-def _coder(settings: str, lexicon: str) -> tuple[Tokenizer, Lexicon]:
-    return _library(settings), Lexicon(SparkFiles.get(lexicon))
+def _coder(settings: str, lexicon: str) -> tuple[WordIds, Lexicon]:
+    """One for each Python worker, so that its tasks share the unseen words they have met."""
+    return WordIds(settings, WORDS_KEPT), Lexicon(SparkFiles.get(lexicon))
 
 
 def _encode(settings: Broadcast, lexicon: str) -> callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _coder(settings.value, lexicon)
-        specials = _specials(tokenizer)
-        for batch in small_batches(batches, "text"):
+        merge, known = _coder(settings.value, lexicon)
+        specials = _specials(merge.tokenizer)
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             words = split_units(batch.column("text"), specials)
             ids, bounds = np.empty(0, np.uint32), np.zeros(batch.num_rows + 1, np.int64)
             if len(words.starts):
@@ -117,7 +108,7 @@ def _encode(settings: Broadcast, lexicon: str) -> callable:
                 places = known.places(words.data, words.starts[first], words.ends[first])
                 parts = np.empty(len(first), object)
                 seen = places >= 0
-                for which, found in ((seen, known.outputs(places[seen])), (~seen, _merge(tokenizer, words.take(first[~seen])))):
+                for which, found in ((seen, known.outputs(places[seen])), (~seen, merge(words.take(first[~seen])))):
                     for k, part in zip(np.flatnonzero(which), found, strict=True):
                         parts[k] = part
                 ids, ends = joined(parts, codes)
@@ -135,28 +126,26 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", doc_id: str
         settings = file.read()
     slim = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     words = frequent_words(slim.select("text"), lexicon_words)
-    ids = [x.tolist() for x in _merge(_library(settings), words)]
+    ids = [np.frombuffer(x, np.uint32).tolist() for x in WordIds(settings, len(words))(words)]
     lexicon = shared_file(spark, compile_lexicon(dict(zip(words, ids, strict=True))))
     return slim.mapInArrow(_encode(spark.sparkContext.broadcast(settings), lexicon), "doc_id long, ids array<int>")
 
 
 @lru_cache(maxsize=2)
-def _spellings(settings: str) -> list[np.ndarray]:
+def _spellings(settings: str) -> list[bytes]:
     """The bytes of every token. Byte-level vocabularies write each byte as one printable character."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
-    tokenizer = _library(settings)
-    return [np.array([byte_of[c] for c in tokenizer.id_to_token(k)], np.uint8) for k in range(tokenizer.get_vocab_size())]
+    byte_of = {chr(SHIFTED.get(byte, byte)): byte for byte in range(256)}
+    tokenizer = Tokenizer.from_str(settings)
+    return [bytes(byte_of[c] for c in tokenizer.id_to_token(k)) for k in range(tokenizer.get_vocab_size())]
 
 
 def _decode(settings: Broadcast) -> callable:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spellings = _spellings(settings.value)
-        for batch in batches:
+        for batch in small_batches(batches, "ids", BATCH_BYTES):
             ids = batch.column("ids")
             bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
-            data, ends = joined(spellings, ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+            data, ends = joined(spellings, ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.uint8)
             raw, cuts = data.tobytes(), ends[bounds].tolist()
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])

@@ -92,6 +92,7 @@ class Lexicon:
             state, place = self.targets[arc].astype(np.int64), place[right] + self.skips[arc]
         return found
 
-    def outputs(self, places: np.ndarray) -> list[np.ndarray]:
-        """The ids of the words at these places."""
-        return [self.ids[a:b] for a, b in zip(self.begins[places].tolist(), self.begins[places + 1].tolist(), strict=True)]
+    def outputs(self, places: np.ndarray) -> list[bytes]:
+        """The ids of the words at these places, as bytes of 32-bit integers."""
+        raw = memoryview(self.ids).cast("B")
+        return [bytes(raw[4 * a:4 * b]) for a, b in zip(self.begins[places].tolist(), self.begins[places + 1].tolist(), strict=True)]

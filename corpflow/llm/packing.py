@@ -19,62 +19,41 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from corpflow.llm.staging import staged
+from corpflow.llm.tokens import WordIds
 from corpflow.llm.words import joined, small_batches, split_words
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class WordEncoder:
-    """Token ids of whole texts from the ids of their words.
-
-    Right for tokenizers that drop white space and never join what it parts.
-    Each distinct word is encoded by the library once and remembered.
-    """
+@lru_cache(maxsize=2)
+def _words(settings: str) -> WordIds:
+    """One for each Python worker, so that its tasks share the words they have met."""
+    return WordIds(settings, WORDS_KEPT)
 
-    def __init__(self, settings: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(settings)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def _learn(self, forms: list[bytes]) -> None:
-        new = [form for form in forms if form not in self.known]
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = forms
-        encoded = self.tokenizer.encode_batch_fast([form.decode() for form in new], add_special_tokens=False)
-        self.known.update((form, np.array(e.ids, np.uint32)) for form, e in zip(new, encoded, strict=True))
-
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; null and empty texts have none."""
-        words = split_words(texts)
-        if not len(words.starts):
-            return [np.empty(0, np.uint32)] * len(texts)
-        codes, first = words.distinct()
-        forms = words.take(first)
-        self._learn(forms)
-        ids, ends = joined([self.known[form] for form in forms], codes)
-        return np.split(ids, ends[words.bounds[1:-1]])
 
+def text_ids(texts: pa.Array, known: WordIds) -> list[np.ndarray]:
+    """The ids of each text, from those of its words; null and empty texts have none.
 
-@lru_cache(maxsize=2)
-def _encoder(settings: str) -> WordEncoder:
-    """One for each Python worker, so that its tasks share the words they have met."""
-    return WordEncoder(settings)
+    Right for tokenizers that drop white space and never join what it parts.
+    """
+    words = split_words(texts)
+    if not len(words.starts):
+        return [np.empty(0, np.uint32)] * len(texts)
+    codes, first = words.distinct()
+    ids, ends = joined(known(words.take(first)), codes)
+    return np.split(ids, ends[words.bounds[1:-1]])
 
 
 def _tokenize(settings: Broadcast, end_id: int) -> callable:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before = _encoder(settings.value), 0
+        known, before = _words(settings.value), 0
         task = TaskContext.get().partitionId()
-        kind = np.uint16 if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
+        kind = np.uint16 if max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         for batch in small_batches(batches, "text"):
-            ids = [np.append(x, end_id).astype(kind) for x in encode(batch.column("text"))]
+            ids = [np.append(x, end_id).astype(kind) for x in text_ids(batch.column("text"), known)]
             sizes = np.array([len(x) for x in ids])
             begins = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())

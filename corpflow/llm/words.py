@@ -39,11 +39,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that each holds about ``most`` bytes of text; a longer text comes alone."""
+    """Cuts batches so that each holds about ``most`` bytes of text, or of 32-bit ids; a longer row comes alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
@@ -133,10 +135,10 @@ def per_text(values: np.ndarray, bounds: np.ndarray, how: np.ufunc = np.add, emp
     return out
 
 
-def joined(parts: list[np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``parts[code]`` of all ``codes`` in one array, and where each begins and the last ends."""
-    sizes = np.array([len(part) for part in parts])
+def joined(parts: list[bytes], codes: np.ndarray, kind: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
+    """The values (as bytes) of ``parts[code]`` of all ``codes`` in one array, and where each begins and the last ends."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // np.dtype(kind).itemsize
     begins = np.cumsum(sizes) - sizes
     ends = np.concatenate([[0], np.cumsum(sizes[codes])])
     at = np.arange(ends[-1]) + np.repeat(begins[codes] - ends[:-1], sizes[codes])
-    return np.concatenate(parts)[at], ends
+    return np.frombuffer(b"".join(parts), kind)[at], ends

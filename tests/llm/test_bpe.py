@@ -53,5 +53,5 @@ def test_transducer_matches_dictionary(tmp_path):
     places = lexicon.places(data, ends - [len(w) for w in asked], ends)
     found = lexicon.outputs(places[places >= 0])
     assert [w for w, p in zip(asked, places, strict=True) if p >= 0] == [w for w in asked if w in words]
-    assert [x.tolist() for x in found] == [words[w] for w in asked if w in words]
+    assert [np.frombuffer(x, np.uint32).tolist() for x in found] == [words[w] for w in asked if w in words]
     assert len(lexicon.final) < sum(map(len, words)) / 4
