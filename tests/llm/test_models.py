@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from corpflow.llm.language import fit_languages, identify
+from corpflow.llm.quality import fit_quality, score_quality
 from corpflow.llm.toxicity import fit_toxicity, score_toxicity
 
 SYLLABLES = {"north": "ka to mi re su no".split(), "south": "blu dorf gen schi wer tz".split()}
@@ -62,3 +63,24 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "abc", "", "")], DOCS)
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.score < 0.5 for r in score_toxicity(docs, model).collect()] == [True]
+
+
+def test_quality_from_good_and_unlabelled_texts(spark):
+    rng = random.Random(9)
+
+    def text(good):
+        if good:
+            return " ".join(invented(rng, "north", rng.randint(4, 15)).capitalize() + "." for _ in range(rng.randint(1, 9)))
+        return rng.choice([lambda: "##$ %".join(invented(rng, "north").split()), lambda: (invented(rng, "north", 2) + " ") * 30])()
+
+    kinds = {k: rng.random() < 0.7 for k in range(1500)}
+    docs = spark.createDataFrame([(k, text(good), "", "") for k, good in kinds.items()], DOCS)
+    trusted = spark.createDataFrame([(k,) for k, good in kinds.items() if good and k % 3 == 0] + [(None,)], "doc_id long")
+    model = fit_quality(docs, trusted)
+    assert abs(model.prior - 0.7) < 0.08
+    new = {2000 + k: k % 2 == 0 for k in range(100)}
+    rows = [(k, text(good), None, None) for k, good in new.items()] + [(1, None, "", ""), (1, "", "", ""), (1, "Ka to. " * 50_000, "", "")]
+    got = score_quality(spark.createDataFrame(rows, DOCS).repartition(3), model).collect()
+    assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
+    assert sum((r.score >= 0.7) == new[r.doc_id] for r in got if r.doc_id != 1) >= 95
+    assert {r.score for r in score_quality(docs.limit(3), fit_quality(docs.limit(0), trusted)).collect()} == {0.5}
