@@ -14,12 +14,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import fold
-from corpflow.llm.words import per_text, small_batches, split_words
+from corpflow.llm.words import per_text, series_batches, small_batches, split_words
 
 DOCS_OF_A_LANGUAGE = 2_000
 PATTERNS = 300_000
@@ -132,37 +133,45 @@ class _Votes:
         return self.table[[self.known[form] for form in forms]]
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the likeliest language ``lang_pred`` of each whole text, and its probability ``score``.
+def _predict(texts: pa.Array, votes: _Votes) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each text and its probability."""
+    names, words = np.array([*votes.model.languages, UNKNOWN], object), split_words(texts)
+    total = np.zeros((len(texts), len(names)))
+    if len(words.starts):
+        codes, first = words.distinct()
+        total = per_text(votes(words.take(first))[codes], words.bounds)
+    count, total = total[:, -1], total[:, :-1]
+    if len(names) == 1:
+        return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    total = total * np.minimum(1, SURE_WORDS / np.maximum(count, 1))[:, None]
+    chance = np.exp(total - total.max(axis=1, keepdims=True))
+    chance /= chance.sum(axis=1, keepdims=True)
+    return names[np.where(count > 0, chance.argmax(axis=1), -1)], np.where(count > 0, chance.max(axis=1), 0)
+
+
+def text_language(spark: SparkSession, model: LanguageModel) -> callable:
+    """``lang`` and ``score`` as a function of a text column.
 
     A text that is null or has no letter is ``und`` with score 0. Probabilities
     are those of a text of at most ``SURE_WORDS`` words, so that long texts
     don't all come out as certain. Ties go to the language first in the
     alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes, names = _Votes(shared.value), np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in small_batches(batches, "text"):
-            words = split_words(batch.column("text"))
-            total = np.zeros((batch.num_rows, len(names)))
-            if len(words.starts):
-                codes, first = words.distinct()
-                total = per_text(votes(words.take(first))[codes], words.bounds)
-            count, total = total[:, -1], total[:, :-1]
-            best, score = np.full(len(count), len(names) - 1), np.zeros(len(count))
-            if len(names) > 1:
-                total = total * np.minimum(1, SURE_WORDS / np.maximum(count, 1))[:, None]
-                chance = np.exp(total - total.max(axis=1, keepdims=True))
-                chance /= chance.sum(axis=1, keepdims=True)
-                best = np.where(count > 0, chance.argmax(axis=1), best)
-                score = np.where(count > 0, chance.max(axis=1), 0)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()),
-                                              "score": pa.array(score)})
-
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return slim.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        votes = _Votes(shared.value)
+        for texts in batches:
+            found = [_predict(batch.column("text"), votes) for batch in series_batches(texts)]
+            yield pd.DataFrame({"lang": np.concatenate([lang for lang, _ in found]), "score": np.concatenate([s for _, s in found])})
+    return predict
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, the likeliest language ``lang_pred`` of each whole text, and its probability ``score``."""
+    found = docs.select("doc_id", text_language(docs.sparkSession, model)(F.col("text").cast("string")).alias("found"))
+    return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

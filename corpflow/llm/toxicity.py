@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import about, fold
-from corpflow.llm.words import Words, per_text, small_batches, split_words
+from corpflow.llm.words import Words, per_text, series_batches, small_batches, split_words
 
 TRAINING_DOCS = 20_000
 LANDMARKS = 300
@@ -41,6 +41,7 @@ DECAY = 0.6
 KINDS = 40
 EDGE = KINDS - 1
 EVIDENCE = ("worst", "suspects", "size")
+NO_WORDS = -9.0
 
 # Letters are 1 to 26; other scripts share twelve kinds; zero is skipped.
 _KIND = np.zeros(256, np.int64)
@@ -86,12 +87,12 @@ def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iter
 
 
 def word_margins(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The machine's decision value of each word (its offset is the last weight); words without letters get -1."""
+    """The machine's decision value of each word (its offset is the last weight); words without letters get NO_WORDS."""
     total, norm = np.zeros(len(starts)), np.zeros(len(starts))
     for owner, found, weight in subsequences(data, starts, ends):
         total += weight * np.bincount(owner, weights[found], len(starts))
         norm += weight ** 2 * np.bincount(owner, minlength=len(starts))
-    return np.where(norm > 0, total / np.sqrt(np.maximum(norm, 1e-9)) + weights[-1], -1)
+    return np.where(norm > 0, total / np.sqrt(np.maximum(norm, 1e-9)) + weights[-1], NO_WORDS)
 
 
 def _as_bytes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,10 +161,10 @@ def _evidence(weights: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
     """The decision value of each text's worst word, how many words look toxic, and the text's length."""
     words = joined_words(texts)
     if not len(words.starts):
-        return {name: np.full(len(texts), value) for name, value in zip(EVIDENCE, (-1.0, 0.0, 0.0), strict=True)}
+        return {"worst": np.full(len(texts), NO_WORDS), "suspects": np.zeros(len(texts)), "size": np.zeros(len(texts))}
     codes, first = words.distinct()
     margins = word_margins(words.data, words.starts[first], words.ends[first], weights)[codes]
-    return {"worst": per_text(margins, words.bounds, np.maximum, -1.0),
+    return {"worst": per_text(margins, words.bounds, np.maximum, NO_WORDS),
             "suspects": np.log1p(per_text((margins > 0).astype(float), words.bounds)),
             "size": np.log1p(words.counts)}
 
@@ -257,6 +258,20 @@ def text_evidence(docs: DataFrame, weights: np.ndarray, more: str = "") -> DataF
     return slim.mapInArrow(score, ", ".join(["doc_id long", *([more] if more else []), *(f"{n} double" for n in EVIDENCE)]))
 
 
+def text_toxicity(spark: SparkSession, model: ToxicityModel) -> callable:
+    """The score as a function of a text column, for use in filters."""
+    shared = spark.sparkContext.broadcast(model.weights)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        total = []
+        for batch in series_batches(texts):
+            found = _evidence(shared.value, batch.column("text"))
+            total.append(sum((found[name] * k for name, k in zip(EVIDENCE, model.line, strict=False)), model.line[-1]))
+        return pd.Series(1 / (1 + np.exp(-np.concatenate(total))))
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; a null or empty text scores as one without insults."""
     total = sum((F.col(name) * k for name, k in zip(EVIDENCE, model.line, strict=False)), F.lit(model.line[-1]))

@@ -55,6 +55,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = BA
             start = stop
 
 
+def series_batches(texts: pd.Series) -> Iterator[pa.RecordBatch]:
+    """The texts of a pandas column in small batches; there is at least one, which may be empty."""
+    batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.large_string())], ["text"])
+    yield from small_batches([batch], "text") if len(texts) else [batch]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and where each text begins and the last ends; null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
