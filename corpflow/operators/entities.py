@@ -120,7 +120,7 @@ def survive_priority(sources: list[tuple[str, DataFrame]], key: str, tie_order:
 
 def unify_persons(df: DataFrame, name: str, company: str, person_id: str, curated: DataFrame | None = None) -> DataFrame:
     """Persons with the same trimmed name at one company share one id: the greatest id among them, or
-    the curated id (company, name, id) when one exists."""
+    the curated id (company, name, id) when one exists. Without a company or a name a person keeps their id."""
     from corpflow.functions.clean import strip_ws
 
     keyed = df.withColumn("_name", strip_ws(name))
@@ -130,4 +130,4 @@ def unify_persons(df: DataFrame, name: str, company: str, person_id: str, curate
         cur = curated.select(F.col(company), strip_ws(name).alias("_name"), F.col(person_id).alias("_curated"))
         out = out.join(cur, [company, "_name"], "left").withColumn(
             "_unified", F.coalesce(F.col("_curated"), F.col("_unified"))).drop("_curated")
-    return out.withColumn(person_id, F.col("_unified")).drop("_unified", "_name")
+    return out.withColumn(person_id, F.coalesce("_unified", person_id)).drop("_unified", "_name")

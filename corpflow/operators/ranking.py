@@ -66,6 +66,44 @@ def value_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return joined.select(*group, "_x", "_n", (F.col("_off") + F.col("_cum") - F.col("_n")).alias("_below"), "_total")
 
 
+def group_percentiles(df: DataFrame, group: Sequence[str], value: str, points: Sequence[float]) -> DataFrame:
+    """Exact percentiles ``p0``, ``p1``, ... of ``value`` per group, with linear interpolation between order statistics.
+
+    The order statistics come from ``value_ranks``, so no task holds a group's
+    values. NULLs don't count; a group of NULLs has no row.
+    """
+    ranks = value_ranks(df.where(F.col(value).isNotNull()), group, value)
+    place = [(F.col("_total") - 1) * F.lit(float(p)) for p in points]
+    picks = []
+    for k, at in enumerate(place):
+        for side, index in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+            held = (F.col("_below") <= index) & (index < F.col("_below") + F.col("_n"))
+            picks.append(F.max(F.when(held, F.col("_x"))).alias(f"_{side}{k}"))
+        picks.append(F.max(at - F.floor(at)).alias(f"_part{k}"))
+    found = ranks.groupBy(*group).agg(*picks)
+    return found.select(*group, *[(F.col(f"_lo{k}") + (F.col(f"_hi{k}") - F.col(f"_lo{k}")) * F.col(f"_part{k}")).alias(f"p{k}")
+                                  for k in range(len(points))])
+
+
+def row_positions(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
+    """Numbers all rows from 1 by ``order``.
+
+    Rows are range-partitioned and checkpointed; a row's position is that
+    within its partition plus the sizes of the earlier ones, of which there is
+    one number for each partition.
+    """
+    from corpflow.session import cut_lineage
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(parts, *order)).withColumn("_pid", F.spark_partition_id())
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    return ranged.withColumn(out, own).join(before, "_pid").withColumn(out, (F.col(out) + F.col("_before")).cast("long")).drop(
+        "_pid", "_before")
+
+
 def _attach(df: DataFrame, ranks: DataFrame, group: Sequence[str], x) -> DataFrame:
     """Join rank statistics back to rows on group (NULL-safe) and value."""
     r = ranks.select(*[F.col(g).alias(f"_r_{g}") for g in group], F.col("_x").alias("_r_x"),

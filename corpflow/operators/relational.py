@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpflow.functions.clean import is_blank
+from corpflow.operators.ranking import join_group_stats
 
 
 def union_sources(frames: Mapping[str, DataFrame], mappings: Mapping[str, Mapping[str, str]] | None = None,
@@ -73,12 +74,12 @@ def collect_values(df: DataFrame, keys: Sequence[str], col: str, sep: str | None
 def partition_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Rows, distinct values and the sorted value set of ``col`` per key, attached to every row.
 
-    Computed as one aggregate joined back, not an unordered window.
+    Computed as one aggregate joined back, not an unordered window. NULL keys form a group like any other.
     """
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_rows"),
                                   F.count_distinct(col).alias("group_distinct"),
                                   F.array_sort(F.collect_set(col)).alias("group_values"))
-    return df.join(stats, list(keys), "left")
+    return join_group_stats(df, stats, keys)
 
 
 def cumulative_at(df: DataFrame, dims: Sequence[str], entity: str, date_col: str, amount: str,

@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpflow.operators.ranking import join_group_stats
+from corpflow.operators.ranking import group_percentiles, join_group_stats
+from corpflow.session import cut_lineage
 
 
 def is_missing(col: str | Column) -> Column:
@@ -60,19 +61,12 @@ def zscore(df: DataFrame, col: str, group: Sequence[str], out: str | None = None
     return joined.withColumn(out or f"z_{col}", z.cast("double")).drop("_mean", "_std")
 
 
-# Values and cut points are rounded to this many decimals before comparison, so that sums taken in a
-# different order (group means, for instance) fall on the same side of a cut point.
-CUT_DIGITS = 6
-
-
-def _cut(value: float | None) -> float | None:
-    return None if value is None else round(float(value), CUT_DIGITS)
-
-
-def exact_percentiles(df: DataFrame, col: str, points: Sequence[float]) -> list[float | None]:
-    """Exact percentiles of ``col`` over all rows, linear interpolation between order statistics."""
-    row = df.agg(F.percentile(F.col(col), list(points)).alias("p")).first()
-    return list(row["p"]) if row["p"] is not None else [None] * len(points)
+def exact_percentiles(df: DataFrame, cols: Sequence[str], points: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact percentiles of each column over all rows, linear interpolation between order statistics."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_value")) for c in cols]))
+    found = group_percentiles(df.select(pairs.alias("_pair")).select("_pair.*"), ["_col"], "_value", points)
+    rows = {row["_col"]: list(row)[1:] for row in found.collect()}  # one row for each column
+    return {c: rows.get(c, [None] * len(points)) for c in cols}
 
 
 def quartile_points(df: DataFrame, col: str, top: float = 10.0, out: str = "points") -> DataFrame:
@@ -82,13 +76,15 @@ def quartile_points(df: DataFrame, col: str, top: float = 10.0, out: str = "poin
 
 def quartile_points_many(df: DataFrame, cols: Sequence[str], top: float = 10.0,
                          outs: Mapping[str, str] | None = None) -> DataFrame:
-    """Quartile points for several columns, with every column's quartiles from one aggregate pass."""
-    outs = outs or {c: f"p_{c}" for c in cols}
-    row = df.agg(*[F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(c) for c in cols]).first()
+    """Quartile points for several columns, with every column's quartiles from one pass.
+
+    The rows are checkpointed, so that the values compared are the ones that the quartiles were taken from.
+    """
+    outs, df = outs or {c: f"p_{c}" for c in cols}, cut_lineage(df)
+    quartiles = exact_percentiles(df, cols, [0.25, 0.5, 0.75])
     points = []
     for c in cols:
-        q1, q2, q3 = [_cut(q) for q in (list(row[c]) if row[c] is not None else [None, None, None])]
-        x = F.round(F.col(c), CUT_DIGITS)
+        (q1, q2, q3), x = quartiles[c], F.col(c)
         pts = (F.when(x == 0, F.lit(0.0))
                .when(x <= F.lit(q1), F.lit(0.25 * top)).when(x <= F.lit(q2), F.lit(0.5 * top))
                .when(x <= F.lit(q3), F.lit(0.75 * top)).otherwise(F.lit(float(top))))
@@ -104,10 +100,9 @@ def percentile_stretch(df: DataFrame, col: str, floor: float = 40.0, out: str =
     range maps linearly onto its target; a constant segment takes the lower
     bound of its target.
     """
-    p70, p90 = [_cut(p) for p in exact_percentiles(df, col, cuts)]
-    x = F.col(col)
-    xr = F.round(x, CUT_DIGITS)
-    seg = F.when(xr <= F.lit(p70), F.lit(0)).when(xr < F.lit(p90), F.lit(1)).otherwise(F.lit(2))
+    df, x = cut_lineage(df), F.col(col)
+    p70, p90 = exact_percentiles(df, [col], cuts)[col]
+    seg = F.when(x <= F.lit(p70), F.lit(0)).when(x < F.lit(p90), F.lit(1)).otherwise(F.lit(2))
     tagged = df.withColumn("_seg", seg)
     ranges = tagged.groupBy("_seg").agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
     joined = tagged.join(F.broadcast(ranges), "_seg", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from corpflow.functions.clean import clean_phone, headcount, null_if_placeholder
 from corpflow.operators.graph import ego_neighbors as ego_neighbors_op
-from corpflow.operators.ranking import join_group_stats, midrank_percent, rank_band, running_total
+from corpflow.operators.ranking import join_group_stats, midrank_percent, rank_band, row_positions, running_total
 from corpflow.operators.scoring import impute_group_mean, minmax_scale, percentile_stretch, pin_leaders
 from corpflow.operators.scoring import quartile_points_many
 from corpflow.operators.scoring import score_tree as score_tree_op
@@ -141,7 +141,8 @@ def development_index(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_
         pct = midrank_percent(base.select("corp_code", "_all", column), ["_all"], column, out, descending)
         rows = rows.join(pct.select("corp_code", out), "corp_code")
     listed = F.coalesce(F.col("is_listed"), F.lit(0))
-    rd_share = F.least(F.coalesce(F.try_divide(F.col("rd_expense"), F.col("revenue")), F.lit(0.0)), F.lit(1.0))
+    rd_known = F.nanvl(F.try_divide(F.col("rd_expense"), F.col("revenue")), F.lit(None).cast("double"))
+    rd_share = F.least(F.coalesce(rd_known, F.lit(0.0)), F.lit(1.0))
     pillars = {
         "background": F.col("cap_pct") * 5 + listed * 10 + F.col("branch_pct") * 5,
         "hiring": F.coalesce(F.col("graduate_share"), F.lit(0.0)) * 10 + F.col("heads_pct") * 5,
@@ -379,10 +380,11 @@ def attraction_scorecard(spark: SparkSession, data_dir: str, year: int = 2023, a
         "clean", -F.coalesce(F.col("n_records"), F.lit(0)).cast("double"))
     cols = ["heads", "rd_expense", "clean", "market_size", "market_growth", "margin", "n_investees"]
     imputed = cut_lineage(impute_group_mean(features, cols, ["industry_code"]))
-    scaled = minmax_scale(imputed, cols, ["industry_code"])
+    market = ["market_size", "market_growth"]  # the same for a whole industry, so they are scaled across industries
+    scaled = minmax_scale(minmax_scale(imputed, [c for c in cols if c not in market], ["industry_code"]), market, [])
     value = score_tree_op(scaled, ATTRACTION_VALUE_TREE, ["industry_code"]).select(
         "registry_id", F.col("total").alias("value_score"))
-    feasible = score_tree_op(scaled, ATTRACTION_FEASIBILITY_TREE, ["industry_code"]).select(
+    feasible = score_tree_op(scaled, ATTRACTION_FEASIBILITY_TREE, []).select(
         "registry_id", F.col("total").alias("feasibility_score"))
     both = value.join(feasible, "registry_id").withColumn(
         "score", (F.col("value_score") + F.col("feasibility_score")) / 2)
@@ -390,23 +392,11 @@ def attraction_scorecard(spark: SparkSession, data_dir: str, year: int = 2023, a
 
 
 def rank_tiers(df: DataFrame, score: str, key: str, tiers=ATTRACTION_TIERS, rest: str = "C") -> DataFrame:
-    """Global position by descending ``score`` (ties by ``key``) for the rows within the last tier edge,
-    and the tier of every row.
-
-    Only positions up to the largest edge matter, so they come from a top-k
-    (``orderBy().limit(k)``, executed as a per-partition top-k merge) that is
-    bounded by the edge, never from a window over the whole table. Rows
-    beyond it get NULL position and tier ``rest``.
-    """
-    limit = max(edge for edge, _ in tiers)
-    top = df.select(key, score).orderBy(F.col(score).desc(), F.col(key)).limit(limit)
-    numbered = top.select(key, F.row_number().over(Window.orderBy(F.col(score).desc(), F.col(key))).alias("position"))
-    ranked = df.join(numbered, key, "left")
-    tier = None
-    for edge, label in tiers:
-        cond = F.col("position") <= edge
-        tier = F.when(cond, F.lit(label)) if tier is None else tier.when(cond, F.lit(label))
-    return ranked.withColumn("tier", tier.otherwise(F.lit(rest)))
+    """Global ``position`` of every row by descending ``score`` (ties by ``key``), and its tier: the first of
+    ``tiers`` whose edge is at or behind the position, else ``rest``."""
+    ranked = row_positions(df, [F.col(score).desc_nulls_last(), F.col(key)])
+    tier = F.coalesce(*[F.when(F.col("position") <= edge, F.lit(label)) for edge, label in tiers], F.lit(rest))
+    return ranked.withColumn("tier", tier)
 
 
 TECHNOLOGY_WEIGHTS = {"s_rd_expense": 0.3, "s_rd_intensity": 0.3, "s_revenue_growth": 0.2, "s_rd_growth": 0.1,

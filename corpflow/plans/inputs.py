@@ -45,10 +45,7 @@ class Inputs:
         return self.registry().select("corp_code").distinct()
 
     def anchor(self, name: str) -> _dt.date | None:
-        """Latest business date of a dated table (one scalar, computed once).
-
-        With Parquet aggregate push-down the maximum comes from file footers.
-        """
+        """Latest business date of a dated table: one scalar from its date column alone, computed once."""
         if name not in self._anchors:
             column = DATE_COLUMNS[name]
             self._anchors[name] = self.table(name).agg(F.max(column)).first()[0]

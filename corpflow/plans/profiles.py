@@ -108,10 +108,11 @@ def activity_changes(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_D
     posts = inputs.table("job_posts").distinct().withColumn("heads", headcount("headcount_text"))
     year = posts.where(F.col("pub_date").between(F.add_months(F.lit(as_of), -12), F.lit(as_of)))
     name = strip_ws("company_name")
-    head = (year.where(F.col("registry_id").isNotNull()).groupBy("registry_id")
+    of_branch = F.coalesce(name.endswith(F.concat(F.col("city"), F.lit("分公司"))), F.lit(False))
+    head = (year.where(F.col("registry_id").isNotNull() & ~of_branch).groupBy("registry_id")
             .agg(F.sum("heads").alias("head_heads")))
     branch_name = F.expr("substring(trim(company_name), 1, length(trim(company_name)) - length(city) - 3)")
-    branch = (year.where(name.endswith(F.concat(F.col("city"), F.lit("分公司"))))
+    branch = (year.where(of_branch)
               .groupBy(branch_name.alias("company_name")).agg(F.sum("heads").alias("branch_heads")))
     bounds = [F.add_months(F.lit(as_of), -3 * k) for k in range(6)]
     quarter = {}
@@ -140,8 +141,8 @@ def company_dossier(spark: SparkSession, data_dir: str, listed_only: bool = True
     (corp_code, section, item_key, item_name, detail, item_date).
 
     Sections: ``basics`` (the survivor record as JSON), ``change`` (fields that
-    differ from the previous snapshot), ``branch`` (registry companies named
-    after the company ending 分公司), ``holder`` and ``officer`` (relation
+    differ from the previous snapshot), ``branch`` (branches that advertise
+    jobs under the company's name, with their first advert), ``holder`` and ``officer`` (relation
     edges into the company), and ``suits``, ``penalties``, ``enforcement``
     and ``defaults`` (adverse records).
     """
@@ -172,13 +173,13 @@ def company_dossier(spark: SparkSession, data_dir: str, listed_only: bool = True
                                  F.to_json(F.struct(F.col("c.old").alias("old"), F.col("c.new").alias("new")),
                                            {"ignoreNullFields": "false"}).alias("detail"),
                                  F.lit(_dt.datetime.strptime(dt, "%Y%m%d").date()).alias("item_date"))
-    all_names = survivors.select(F.col("corp_code").alias("branch_code"), "company_name").where(
-        F.col("company_name").endswith("分公司"))
-    head_name = F.regexp_replace("company_name", r"[^公司]{0,8}分公司$", "")
-    branches = (all_names.withColumn("head", head_name).join(ids.select("corp_code", F.col("company_name").alias("head")), "head")
-                .select("corp_code", F.lit("branch").alias("section"), F.col("branch_code").alias("item_key"),
-                        F.col("company_name").alias("item_name"), F.lit(None).cast("string").alias("detail"),
-                        F.lit(None).cast("date").alias("item_date")))
+    posts = inputs.table("job_posts").select(strip_ws("company_name").alias("branch"), "city", "pub_date").where(
+        F.col("branch").endswith(F.concat(F.col("city"), F.lit("分公司"))))
+    head_name = F.expr("substring(branch, 1, length(branch) - length(city) - 3)")
+    found = posts.groupBy(head_name.alias("company_name"), "branch", "city").agg(F.min("pub_date").alias("item_date"))
+    branches = found.join(ids.select("corp_code", "company_name"), "company_name").select(
+        "corp_code", F.lit("branch").alias("section"), F.col("branch").alias("item_key"), F.col("branch").alias("item_name"),
+        F.to_json(F.struct("city")).alias("detail"), "item_date")
     edges = inputs.table("party_relations").select("destination_key", "source_key", strip_ws("source_name").alias("name"),
                                                    "position", "stake_ratio").distinct()
     people = edges.join(ids.select("corp_code", F.col("registry_id").alias("destination_key")), "destination_key")

@@ -27,7 +27,7 @@ from corpflow.operators.snapshots import (
 )
 from corpflow.plans.inputs import PREVIOUS_SNAPSHOT, RUN_DATE, RUN_SNAPSHOT, Inputs
 from corpflow.session import output_root
-from corpflow.sources.files import write_partitions
+from corpflow.sources.files import replace_partition, write_partitions
 from corpflow.sources.tables import DATE_COLUMNS, read_table
 
 # Columns of the company vertex; the survivor has the fewest blanks among them.
@@ -133,7 +133,7 @@ def registry_change_log(spark: SparkSession, data_dir: str, new_dt: str = RUN_SN
         old_dt = old_dt if present else None
     log = registry_changes(inputs, new_dt, old_dt, change_date)
     path = os.path.join(output_root(spark), "change_log")
-    write_partitions(log, path, ["change_date"])
+    replace_partition(log, path, "change_date", change_date)
     stored = spark.read.schema(log.schema).parquet(path).where(F.col("change_date") == F.lit(change_date))
     return stored.select(*log.columns)
 

@@ -44,6 +44,7 @@ from corpflow.operators.indicators import (
     sum_where,
 )
 from corpflow.plans.inputs import RUN_DATE, Inputs
+from corpflow.session import cut_lineage
 
 # List types that make a company adverse for the watchlist indicator.
 ADVERSE_TYPES = ("penalty", "enforcement", "default", "court_notice", "lost_case", "tax_arrears")
@@ -597,6 +598,7 @@ def top_buyer_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
         totals = inputs.window("fx_receipts").where(codes("tx_code", GOODS_CODES)).select(
             "corp_code", "tx_amt_usd", name_key("cp_payer_name").alias("key")).where(
             F.col("key").isNotNull()).groupBy("key", "corp_code").agg(F.sum("tx_amt_usd").alias("total"))
+        totals = cut_lineage(totals)  # ranked and joined by its sums, which another computation could round otherwise
         ranks = value_ranks(totals.where(F.col("total").isNotNull()), ["key"], "total").select(
             "key", F.col("_x").alias("total"), (F.col("_total") - F.col("_below") - F.col("_n") + 1).alias("r"))
         ranked = totals.join(ranks, ["key", "total"], "left")
@@ -818,7 +820,10 @@ def rmb_exp_pay_circle_spec(low: float = 0.7, high: float = 1.3, within_days: in
             F.col("key").isNotNull()).distinct()
         pays = pays.withColumn("bucket", F.floor(_days("pay_date") / within_days)).withColumn(
             "amount_bucket", F.floor(F.log("tx_amt_usd") / width))
-        credits = inputs.table("acct_ledger").where(F.col("credit_amt_usd") > 0).select(
+        first, last = inputs.window_start("fx_payments"), inputs.anchor("fx_payments")
+        credits = inputs.table("acct_ledger").where(
+            (F.col("acct_type") == "RMB") & (F.col("credit_amt_usd") > 0)
+            & F.col("deal_date").between(F.lit(first), F.date_add(F.lit(last), within_days))).select(
             "corp_code", "deal_date", "credit_amt_usd", name_key("cp_name").alias("key")).where(
             F.col("key").isNotNull()).distinct()
         base_bucket = F.floor(_days("deal_date") / within_days)

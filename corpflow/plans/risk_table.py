@@ -42,6 +42,15 @@ def wide_columns(spec: IndicatorSpec) -> list[tuple[str, str]]:
     return [(n, f"{spec.name}_{n}") for n in names]
 
 
+# Types of the flags and counts, which an indicator that fails keeps; all other outputs are doubles.
+OUTPUT_TYPES = dict.fromkeys((
+    "black_abnormal", "entreport_no_income", "basic_multi_phone", "black_suspect_taxfraud_rel", "corp_same_payrcv_cp",
+    "same_foreign_partner", "prepay_guar_interval", "export_higher_decleared", "same_person", "no_hiring", "no_change",
+    "suspect_shell", "legal_multi_company", "rel_only_entreport", "rmb_exp_pay_circle", "basic_esage",
+    "corp_cp_guar_consistent", "corp_capinc_multi_domcp", "suspect_illegal_rel"), "int") | dict.fromkeys((
+        "corp_prepay_guaramt_prop", "n_days", "export_goods_ct"), "bigint")
+
+
 def build_risk_table(inputs: Inputs, specs: list[IndicatorSpec], table_dir: str, as_of: str,
                      parallelism: int = 8, batch_size: int = 1) -> DataFrame:
     spark = inputs.spark
@@ -83,7 +92,7 @@ def build_risk_table(inputs: Inputs, specs: list[IndicatorSpec], table_dir: str,
     for spec in specs:
         for source, target in wide_columns(spec):
             if spec.name in failed:
-                columns.append(F.lit(None).cast("double").alias(target))
+                columns.append(F.lit(None).cast(OUTPUT_TYPES.get(source, "double")).alias(target))
             else:
                 columns.append(F.col(target))
     result = wide.select(*columns)

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.operators.entities import first_by_order
-from corpflow.operators.ranking import join_group_stats, midrank_percent as midrank_op, period_change as period_change_op
+from corpflow.operators.ranking import group_percentiles, join_group_stats
+from corpflow.operators.ranking import midrank_percent as midrank_op, period_change as period_change_op
 from corpflow.operators.ranking import rank_band as rank_band_op
 from corpflow.operators.scoring import (
     explain_scores,
@@ -68,9 +69,10 @@ def feature_frame(inputs: Inputs) -> DataFrame:
 def group_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest revenue beside its industry's mean and true median."""
     rows = feature_frame(Inputs(spark, data_dir)).where(F.col("revenue").isNotNull() & ~F.isnan("revenue"))
-    stats = rows.groupBy("industry_code").agg(F.avg("revenue").alias("group_mean"),
-                                              F.percentile("revenue", 0.5).alias("group_median"))
-    return join_group_stats(rows, stats, ["industry_code"]).select(
+    means = rows.groupBy("industry_code").agg(F.avg("revenue").alias("group_mean"))
+    medians = group_percentiles(rows, ["industry_code"], "revenue", [0.5]).withColumnRenamed("p0", "group_median")
+    both = join_group_stats(join_group_stats(rows, means, ["industry_code"]), medians, ["industry_code"])
+    return both.select(
         "registry_id", "industry_code", "revenue", "group_mean", "group_median")
 
 

@@ -5,7 +5,8 @@ CREATE OR REPLACE TEMP MACRO qgrowth(r, p) AS CASE WHEN p > 0 THEN (r - p) / p W
 WITH s AS (SELECT * FROM survivors('20240331')),
 posts AS (SELECT *, headcount(headcount_text) AS heads FROM (SELECT DISTINCT * FROM job_posts)),
 yr AS (SELECT * FROM posts WHERE pub_date BETWEEN DATE '2023-03-31' AND DATE '2024-03-31'),
-head AS (SELECT registry_id, sum(heads) AS head_heads FROM yr WHERE registry_id IS NOT NULL GROUP BY 1),
+head AS (SELECT registry_id, sum(heads) AS head_heads FROM yr WHERE registry_id IS NOT NULL
+         AND NOT coalesce(ends_with(trim(company_name), city || '分公司'), false) GROUP BY 1),
 branch AS (SELECT substr(trim(company_name), 1, length(trim(company_name)) - length(city) - 3) AS company_name,
                   sum(heads) AS branch_heads
            FROM yr WHERE ends_with(trimws(company_name), city || '分公司') GROUP BY 1),

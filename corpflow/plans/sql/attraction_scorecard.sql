@@ -2,7 +2,7 @@
 -- records) and feasibility modules (market: industry 2023 year-end revenue and its growth over 2022; margin;
 -- investment: investees), features imputed with the industry mean and min-max scaled within the industry, module
 -- min-max within the industry, weighted 0.4 / 0.3 / 0.3 each; score = mean of the two totals; position by
--- descending score (ties by registry_id) within the first 10,000, tier A to 1,000, B to 10,000, else C.
+-- descending score (ties by registry_id), tier A to 1,000, B to 10,000, else C.
 CREATE OR REPLACE TEMP MACRO sdiv(n, d) AS CASE WHEN d = 0 THEN NULL ELSE n / d END;
 WITH c AS (SELECT registry_id, industry_code FROM (
                SELECT registry_id, industry_code, row_number() OVER (PARTITION BY registry_id ORDER BY corp_code) AS rn
@@ -33,8 +33,8 @@ s AS (SELECT registry_id, industry_code,
              mm(heads, min(heads) OVER g, max(heads) OVER g) AS s_heads,
              mm(rd_expense, min(rd_expense) OVER g, max(rd_expense) OVER g) AS s_rd_expense,
              mm(clean, min(clean) OVER g, max(clean) OVER g) AS s_clean,
-             mm(market_size, min(market_size) OVER g, max(market_size) OVER g) AS s_market_size,
-             mm(market_growth, min(market_growth) OVER g, max(market_growth) OVER g) AS s_market_growth,
+             mm(market_size, min(market_size) OVER (), max(market_size) OVER ()) AS s_market_size,
+             mm(market_growth, min(market_growth) OVER (), max(market_growth) OVER ()) AS s_market_growth,
              mm(margin, min(margin) OVER g, max(margin) OVER g) AS s_margin,
              mm(n_investees, min(n_investees) OVER g, max(n_investees) OVER g) AS s_n_investees
       FROM i WINDOW g AS (PARTITION BY industry_code)),
@@ -43,11 +43,11 @@ m AS (SELECT registry_id, industry_code, s_heads AS talent, s_rd_expense AS rese
 ms AS (SELECT registry_id,
               mm(talent, min(talent) OVER g, max(talent) OVER g) * 0.4 + mm(research, min(research) OVER g, max(research) OVER g) * 0.3
                 + mm(reputation, min(reputation) OVER g, max(reputation) OVER g) * 0.3 AS value_score,
-              mm(market, min(market) OVER g, max(market) OVER g) * 0.4 + mm(margin, min(margin) OVER g, max(margin) OVER g) * 0.3
-                + mm(investment, min(investment) OVER g, max(investment) OVER g) * 0.3 AS feasibility_score
+              mm(market, min(market) OVER (), max(market) OVER ()) * 0.4 + mm(margin, min(margin) OVER (), max(margin) OVER ()) * 0.3
+                + mm(investment, min(investment) OVER (), max(investment) OVER ()) * 0.3 AS feasibility_score
        FROM m WINDOW g AS (PARTITION BY industry_code)),
 sc AS (SELECT *, (value_score + feasibility_score) / 2 AS score FROM ms),
 pos AS (SELECT *, row_number() OVER (ORDER BY score DESC, registry_id) AS rn FROM sc)
-SELECT registry_id, value_score, feasibility_score, score, CASE WHEN rn <= 10000 THEN rn END AS position,
+SELECT registry_id, value_score, feasibility_score, score, rn AS position,
        CASE WHEN rn <= 1000 THEN 'A' WHEN rn <= 10000 THEN 'B' ELSE 'C' END AS tier
 FROM pos

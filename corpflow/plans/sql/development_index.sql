@@ -28,7 +28,7 @@ mids AS (SELECT *,
 p AS (SELECT corp_code,
              CAST(mid_cap / max(mid_cap) OVER () * 5 + coalesce(is_listed, 0) * 10 + mid_br / max(mid_br) OVER () * 5 AS DOUBLE) AS background,
              CAST(coalesce(graduate_share, 0.0) * 10 + mid_heads / max(mid_heads) OVER () * 5 AS DOUBLE) AS hiring,
-             CAST(greatest(least(coalesce(sdiv(rd_expense, revenue), 0.0), 1.0), 0.0) * 10 AS DOUBLE) AS innovation,
+             CAST(greatest(least(coalesce(okv(sdiv(rd_expense, revenue)), 0.0), 1.0), 0.0) * 10 AS DOUBLE) AS innovation,
              CAST(coalesce(is_listed, 0) * 15.0 AS DOUBLE) AS capital,
              CAST(((1 - on_penalty) + (1 - on_default) + (1 - on_negative_list)) * 2.5 + mid_case / max(mid_case) OVER () * 5 AS DOUBLE) AS risk
       FROM mids),

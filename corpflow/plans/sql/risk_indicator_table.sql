@@ -285,7 +285,7 @@ i23 AS (
     c AS (SELECT corp_code, deal_date, credit_amt_usd,
                  CASE WHEN regexp_replace(cp_name, '^[\s\x{00a0}\x{3000}]+|[\s\x{00a0}\x{3000}]+$', '', 'g') IN ('', 'null', 'NULL', 'None', 'N/A', '--') THEN NULL
                       ELSE substr(upper(regexp_replace(cp_name, '^[\s\x{00a0}\x{3000}]+|[\s\x{00a0}\x{3000}]+$', '', 'g')), 1, 15) END AS k
-          FROM acct_ledger WHERE credit_amt_usd > 0),
+          FROM acct_ledger WHERE credit_amt_usd > 0 AND acct_type = 'RMB'),
     hit AS (SELECT DISTINCT p.corp_code FROM p JOIN c ON p.corp_code = c.corp_code AND p.k = c.k
             WHERE c.deal_date >= p.pay_date AND date_diff('day', p.pay_date, c.deal_date) <= 30
               AND c.credit_amt_usd / p.tx_amt_usd > 0.7 AND c.credit_amt_usd / p.tx_amt_usd < 1.3)

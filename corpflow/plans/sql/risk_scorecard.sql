@@ -3,8 +3,8 @@
 -- phone); count features earn 0 / 2.5 / 5 / 7.5 / 10 points by global quartile (0 stays 0), rules add 10 for
 -- inactivity, 5 for no valid phone and 5 for an age under one year; the total is stretched at its 70th and 90th
 -- percentiles onto 7-60, 60-80 and 80-99; class high from 80, medium from 60, else low.
-CREATE OR REPLACE TEMP MACRO pts(x, q) AS CASE WHEN x = 0 THEN 0.0 WHEN round(x, 6) <= q[1] THEN 2.5
-    WHEN round(x, 6) <= q[2] THEN 5.0 WHEN round(x, 6) <= q[3] THEN 7.5 ELSE 10.0 END;
+CREATE OR REPLACE TEMP MACRO pts(x, q) AS CASE WHEN x = 0 THEN 0.0 WHEN x <= q[1] THEN 2.5
+    WHEN x <= q[2] THEN 5.0 WHEN x <= q[3] THEN 7.5 ELSE 10.0 END;
 CREATE OR REPLACE TEMP MACRO phone(x) AS regexp_replace(regexp_replace(regexp_replace(trimws(x), '^\+86', ''),
     '(转|ext).*$', ''), '[^0-9]', '', 'g');
 WITH m AS (SELECT * FROM master('20240331')),
@@ -49,21 +49,21 @@ f AS (SELECT m.corp_code,
                        AND NOT contains(phone(m.contact_phone), '12345678') AND NOT contains(phone(m.contact_phone), '87654321')
                   THEN 0 ELSE 1 END AS no_valid_phone
       FROM m LEFT JOIN a ON a.registry_id = m.registry_id LEFT JOIN sh USING (corp_code) LEFT JOIN rel USING (corp_code)),
-q AS (SELECT list_transform(quantile_cont(n_penalty, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_penalty,
-             list_transform(quantile_cont(n_default, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_default,
-             list_transform(quantile_cont(n_enforcement, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_enforcement,
-             list_transform(quantile_cont(n_court_notice, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_court_notice,
-             list_transform(quantile_cont(n_lost_case, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_lost_case,
-             list_transform(quantile_cont(n_tax_arrears, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_tax_arrears,
-             list_transform(quantile_cont(n_abnormal_operation, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_abnormal_operation,
-             list_transform(quantile_cont(n_negative_list, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_negative_list,
-             list_transform(quantile_cont(n_tax_fraud, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_tax_fraud,
-             list_transform(quantile_cont(n_underground_banking, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_underground_banking,
-             list_transform(quantile_cont(n_shared_contact_phone, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_shared_contact_phone,
-             list_transform(quantile_cont(n_shared_email, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_shared_email,
-             list_transform(quantile_cont(n_shared_address, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_shared_address,
-             list_transform(quantile_cont(n_related, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_related,
-             list_transform(quantile_cont(n_related_adverse, [0.25, 0.5, 0.75]), lambda v: round(v, 6)) AS q_n_related_adverse
+q AS (SELECT quantile_cont(n_penalty, [0.25, 0.5, 0.75]) AS q_n_penalty,
+             quantile_cont(n_default, [0.25, 0.5, 0.75]) AS q_n_default,
+             quantile_cont(n_enforcement, [0.25, 0.5, 0.75]) AS q_n_enforcement,
+             quantile_cont(n_court_notice, [0.25, 0.5, 0.75]) AS q_n_court_notice,
+             quantile_cont(n_lost_case, [0.25, 0.5, 0.75]) AS q_n_lost_case,
+             quantile_cont(n_tax_arrears, [0.25, 0.5, 0.75]) AS q_n_tax_arrears,
+             quantile_cont(n_abnormal_operation, [0.25, 0.5, 0.75]) AS q_n_abnormal_operation,
+             quantile_cont(n_negative_list, [0.25, 0.5, 0.75]) AS q_n_negative_list,
+             quantile_cont(n_tax_fraud, [0.25, 0.5, 0.75]) AS q_n_tax_fraud,
+             quantile_cont(n_underground_banking, [0.25, 0.5, 0.75]) AS q_n_underground_banking,
+             quantile_cont(n_shared_contact_phone, [0.25, 0.5, 0.75]) AS q_n_shared_contact_phone,
+             quantile_cont(n_shared_email, [0.25, 0.5, 0.75]) AS q_n_shared_email,
+             quantile_cont(n_shared_address, [0.25, 0.5, 0.75]) AS q_n_shared_address,
+             quantile_cont(n_related, [0.25, 0.5, 0.75]) AS q_n_related,
+             quantile_cont(n_related_adverse, [0.25, 0.5, 0.75]) AS q_n_related_adverse
       FROM f),
 s AS (SELECT f.*, pts(n_penalty, q_n_penalty)
          + pts(n_default, q_n_default)
@@ -82,8 +82,8 @@ s AS (SELECT f.*, pts(n_penalty, q_n_penalty)
          + pts(n_related_adverse, q_n_related_adverse)
          + inactive * 10.0 + no_valid_phone * 5.0 + CASE WHEN age_years < 1 THEN 5.0 ELSE 0.0 END AS risk_points
       FROM f, q),
-pc AS (SELECT round(quantile_cont(risk_points, 0.7), 6) AS p70, round(quantile_cont(risk_points, 0.9), 6) AS p90 FROM s),
-g AS (SELECT s.*, CASE WHEN round(risk_points, 6) <= p70 THEN 0 WHEN round(risk_points, 6) < p90 THEN 1 ELSE 2 END AS sg FROM s, pc),
+pc AS (SELECT quantile_cont(risk_points, 0.7) AS p70, quantile_cont(risk_points, 0.9) AS p90 FROM s),
+g AS (SELECT s.*, CASE WHEN risk_points <= p70 THEN 0 WHEN risk_points < p90 THEN 1 ELSE 2 END AS sg FROM s, pc),
 r AS (SELECT *, min(risk_points) OVER (PARTITION BY sg) AS lo, max(risk_points) OVER (PARTITION BY sg) AS hi,
              CASE sg WHEN 0 THEN 7.0 WHEN 1 THEN 60.0 ELSE 80.0 END AS tlo, CASE sg WHEN 0 THEN 60.0 WHEN 1 THEN 80.0 ELSE 99.0 END AS thi
       FROM g),

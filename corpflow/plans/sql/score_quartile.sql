@@ -1,8 +1,7 @@
 -- Quartile points of imputed R&D expense with top 10.
--- Values and quartiles are compared after rounding to 6 decimals.
-WITH q AS (SELECT round(quantile_cont(rd_expense, 0.25), 6) AS q1, round(quantile_cont(rd_expense, 0.5), 6) AS q2,
-                  round(quantile_cont(rd_expense, 0.75), 6) AS q3 FROM imputed()),
-i AS (SELECT registry_id, round(rd_expense, 6) AS x FROM imputed())
+WITH q AS (SELECT quantile_cont(rd_expense, 0.25) AS q1, quantile_cont(rd_expense, 0.5) AS q2,
+                  quantile_cont(rd_expense, 0.75) AS q3 FROM imputed()),
+i AS (SELECT registry_id, rd_expense AS x FROM imputed())
 SELECT registry_id, CASE WHEN x = 0 THEN 0.0 WHEN x <= q1 THEN 2.5 WHEN x <= q2 THEN 5.0
                          WHEN x <= q3 THEN 7.5 ELSE 10.0 END AS points
 FROM i, q

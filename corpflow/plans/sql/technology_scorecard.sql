@@ -32,8 +32,8 @@ s AS (SELECT registry_id, industry_code,
              mm(employees, min(employees) OVER g, max(employees) OVER g) AS s_employees
       FROM i WINDOW g AS (PARTITION BY industry_code)),
 t AS (SELECT *, s_rd_expense * 0.3 + s_rd_intensity * 0.3 + s_revenue_growth * 0.2 + s_rd_growth * 0.1 + s_employees * 0.1 AS total FROM s),
-p AS (SELECT round(quantile_cont(total, 0.7), 6) AS p70, round(quantile_cont(total, 0.9), 6) AS p90 FROM t),
-seg AS (SELECT t.*, CASE WHEN round(total, 6) <= p70 THEN 0 WHEN round(total, 6) < p90 THEN 1 ELSE 2 END AS sg FROM t, p),
+p AS (SELECT quantile_cont(total, 0.7) AS p70, quantile_cont(total, 0.9) AS p90 FROM t),
+seg AS (SELECT t.*, CASE WHEN total <= p70 THEN 0 WHEN total < p90 THEN 1 ELSE 2 END AS sg FROM t, p),
 r AS (SELECT *, min(total) OVER (PARTITION BY sg) AS lo, max(total) OVER (PARTITION BY sg) AS hi,
              CASE sg WHEN 0 THEN 40.0 WHEN 1 THEN 60.0 ELSE 80.0 END AS tlo,
              CASE sg WHEN 0 THEN 60.0 WHEN 1 THEN 80.0 ELSE 99.0 END AS thi FROM seg)

@@ -52,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="corpflow-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -96,7 +98,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def size_shuffle_partitions(spark: SparkSession, data_dir: str, target_bytes: int = 256 << 20,
-                            minimum: int = 200, maximum: int = 100000) -> int:
+                            minimum: int = 200) -> int:
     """Set ``spark.sql.shuffle.partitions`` so that one shuffle partition holds about ``target_bytes`` of input.
 
     AQE then coalesces partitions that turn out small, so sizing for the input is an upper bound that keeps
@@ -105,6 +107,6 @@ def size_shuffle_partitions(spark: SparkSession, data_dir: str, target_bytes: in
     from corpflow.sources.tables import SCHEMAS, table_path
 
     size = input_bytes(spark, [table_path(data_dir, name) for name in SCHEMAS])
-    parts = max(minimum, min(maximum, -(-size // target_bytes)))
+    parts = max(minimum, -(-size // target_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     return parts

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -80,26 +80,21 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
-                     n_files: int | None = None, files_per_partition: int | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Idempotently replace the partitions present in ``df`` (others stay).
 
-    ``n_files`` hash-partitions on the partition columns first (one task per
-    partition value). ``files_per_partition`` instead spreads each partition
-    value over that many tasks by a hash of the row, so a large partition is
-    written in parallel while each folder still gets a bounded number of
-    files; the hash makes a retried task write the same rows.
+    Adaptive execution gathers small partition values and splits large ones,
+    so the number of writing tasks follows the data.
     """
-    out = df
-    if files_per_partition:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        out = out.withColumn("_file", bucket).repartition(*partition_cols, "_file").drop("_file")
-    elif n_files:
-        out = out.repartition(n_files, *partition_cols)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Make ``df`` the whole content of partition ``column=value``, also when it has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned table with a declared schema (partition columns keep their types)."""
     return spark.read.schema(schema).format(fmt).load(path)
@@ -116,12 +111,20 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", n_f
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True, sep: str = ",") -> DataFrame:
-    """CSV with a declared schema; header lines repeated by file concatenation are dropped."""
-    df = spark.read.schema(schema).option("header", header).option("sep", sep).option("encoding", "UTF-8").csv(path)
+    """CSV with a declared schema; header lines repeated by file concatenation are dropped.
+
+    Lines are compared with the header as text, before their values get the
+    declared types; a value that doesn't fit its type is NULL.
+    """
+    kinds = spark.createDataFrame([], schema).schema
+    text = StructType([StructField(field.name, StringType()) for field in kinds])
+    df = spark.read.schema(text).option("header", header).option("sep", sep).option("encoding", "UTF-8").csv(path)
     if header:
-        first = df.columns[0]
-        df = df.where(F.col(first).isNull() | (F.col(first).cast("string") != F.lit(first)))
-    return df
+        repeated = F.lit(True)
+        for name in df.columns:
+            repeated = repeated & F.col(name).eqNullSafe(F.lit(name))
+        df = df.where(~repeated)
+    return df.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in kinds])
 
 
 def write_json_lines(df: DataFrame, path: str, n_files: int | None = None, mode: str = "errorifexists") -> None:

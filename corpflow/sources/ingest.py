@@ -61,22 +61,17 @@ def dedupe_flows(flows: DataFrame) -> DataFrame:
     return first_by_order(flows, ["direction", "rptno"], [("loaded_at", True)]).select(*FLOW_COLUMNS)
 
 
-def ingest_flows(spark: SparkSession, data_dir: str, table_dir: str, quarantine_dir: str,
-                 files_per_month: int = 4) -> DataFrame:
+def ingest_flows(spark: SparkSession, data_dir: str, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Clean, deduplicate and publish the flow table; quarantine unusable rows. Returns the stored table.
 
-    Each (direction, month) folder is written by ``files_per_month`` tasks;
-    raise it so that a month's share of the data divided by it stays near the
-    target file size (a few hundred MB).
+    Adaptive execution decides how many tasks write a (direction, month) folder from the size of its rows.
     """
     flows = aligned_flows(spark, data_dir).withColumn("reason", quarantine_reason())
     bad = flows.where(F.col("reason").isNotNull())
     good = dedupe_flows(flows.where(F.col("reason").isNull()).drop("reason"))
     month = F.date_format("biz_date", "yyyyMM")
-    write_partitions(bad.withColumn("biz_month", month), quarantine_dir, ["direction", "biz_month"],
-                     files_per_partition=1)
-    write_partitions(good.withColumn("biz_month", month), table_dir, ["direction", "biz_month"],
-                     files_per_partition=files_per_month)
+    write_partitions(bad.withColumn("biz_month", month), quarantine_dir, ["direction", "biz_month"])
+    write_partitions(good.withColumn("biz_month", month), table_dir, ["direction", "biz_month"])
     if not path_exists(spark, table_dir):
         return good.where(F.lit(False))
     schema = StructType([f for f in good.schema.fields] + [StructField("biz_month", StringType())])

@@ -47,14 +47,12 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def publish_version(df: DataFrame, root: str, part: str = "dt", files_per_partition: int = 1) -> str:
-    """Write ``df`` as a new version partitioned by ``part``, at most ``files_per_partition`` files each.
+def publish_version(df: DataFrame, root: str, part: str = "dt") -> str:
+    """Write ``df`` as a new version partitioned by ``part``.
 
-    Rows are spread over the files by a hash of their values, so a retried
-    task writes the same rows to the same file.
+    Small snapshots are gathered into one file each; adaptive execution splits large ones over several tasks.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    laid_out = df.withColumn("_bucket", bucket).repartition(F.col(part), F.col("_bucket")).drop("_bucket")
+    laid_out = df.hint("rebalance", part)
     name = _new_version_name()
     path = f"{root.rstrip('/')}/{name}"
     laid_out.write.mode("errorifexists").partitionBy(part).parquet(path)
@@ -63,8 +61,7 @@ def publish_version(df: DataFrame, root: str, part: str = "dt", files_per_partit
     return name
 
 
-def retain_snapshots(spark: SparkSession, root: str, as_of: _dt.date, days: int, part: str = "dt",
-                     files_per_partition: int = 1) -> DataFrame:
+def retain_snapshots(spark: SparkSession, root: str, as_of: _dt.date, days: int, part: str = "dt") -> DataFrame:
     """Keep snapshots dated on or after ``as_of - days`` plus the newest; publish them compacted as a new version.
 
     Returns one row per kept snapshot with its row count.
@@ -73,6 +70,6 @@ def retain_snapshots(spark: SparkSession, root: str, as_of: _dt.date, days: int,
     values = [r[0] for r in current.select(part).distinct().collect()]
     keep = retention_keep(values, as_of, days)
     kept = current.where(F.col(part).isin(keep))
-    publish_version(kept, root, part, files_per_partition)
+    publish_version(kept, root, part)
     stored = read_store(spark, root).withColumn(part, F.col(part).cast("string"))
     return stored.groupBy(part).agg(F.count(F.lit(1)).alias("n_rows"))

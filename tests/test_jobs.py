@@ -232,7 +232,7 @@ def test_kv_export_is_range_sorted(spark, tmp_path):
     assert keys == sorted(keys) and len(keys) == 50
 
 
-def test_rank_tiers_top_k_matches_full_sort(spark):
+def test_rank_tiers_number_every_row(spark):
     from corpflow.plans.indices import rank_tiers
 
     rows = [(f"id{i:03d}", float((i * 37) % 23)) for i in range(100)]
@@ -240,9 +240,8 @@ def test_rank_tiers_top_k_matches_full_sort(spark):
     got = {r["k"]: (r["position"], r["tier"]) for r in rank_tiers(df, "s", "k", ((10, "A"), (30, "B")), "C").collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     for pos, (k, _) in enumerate(ordered, start=1):
-        want_pos = pos if pos <= 30 else None
         want_tier = "A" if pos <= 10 else "B" if pos <= 30 else "C"
-        assert got[k] == (want_pos, want_tier)
+        assert got[k] == (pos, want_tier)
 
 
 def test_person_dossier_links_cases_by_party_list(spark, tiny_dir):

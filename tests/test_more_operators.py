@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 
 from corpflow.functions.clean import band, clean_address, filter_codes, party_kind, recode, scrub_text
 from corpflow.functions.jsontext import json_keys_by_value, json_latest_date
@@ -162,3 +163,57 @@ def test_scoring_helpers(spark):
     assert ranks == {"a": (3, 1), "b": (1, None), "c": (1, None)}
     detail = json.loads(score_detail_json(df, "k", {"x": {"indicators": ["i1"]}}).where("k = 'a'").collect()[0]["detail"])
     assert detail == {"x": {"score": 1.0, "detail": {"i1": 2.0}}}
+
+
+def test_unify_persons_keeps_ids_without_company(spark):
+    from corpflow.operators.entities import unify_persons
+
+    df = spark.createDataFrame([("Li", "c1", "a"), (" Li", "c1", "b"), ("Li", None, "x"), (None, "c1", "y")], "n string, c string, id string")
+    assert sorted(r["id"] for r in unify_persons(df, "n", "c", "id").collect()) == ["b", "b", "x", "y"]
+
+
+def test_partition_stats_of_null_keys(spark):
+    from corpflow.operators.relational import partition_stats
+
+    df = spark.createDataFrame([(None, 1), (None, 2), ("a", 1)], "k string, v int")
+    got = {(r["k"], r["v"]): (r["group_rows"], r["group_distinct"]) for r in partition_stats(df, ["k"], "v").collect()}
+    assert got == {(None, 1): (2, 2), (None, 2): (2, 2), ("a", 1): (1, 1)}
+
+
+def test_repeated_csv_header_with_typed_columns(spark, tmp_path):
+    from corpflow.sources.files import read_csv
+
+    (tmp_path / "x.csv").write_text("n,day\n1,2024-01-31\nn,day\n2,\nx,2024-02-01\n", encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path), "n int, day date").collect()
+    assert [(r["n"], str(r["day"])) for r in rows] == [(1, "2024-01-31"), (2, "None"), (None, "2024-02-01")]
+
+
+def test_percentiles_compare_small_values(spark):
+    from corpflow.operators.scoring import exact_percentiles, quartile_points
+
+    values = [0.0, 1e-9, 2e-9, 3e-9, 4e-9, 5e-9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert exact_percentiles(df, ["x"], [0.25, 0.5])["x"] == pytest.approx([1.25e-9, 2.5e-9], rel=1e-12)
+    assert {r["x"]: r["points"] for r in quartile_points(df, "x").collect()} == dict(zip(values, [0, 2.5, 5, 7.5, 10, 10]))
+
+
+def test_failed_indicator_keeps_its_type(spark, sf001, tmp_path):
+    from corpflow.plans.inputs import Inputs
+    from corpflow.plans.risk import black_abnormal_spec
+    from corpflow.plans.risk_table import build_risk_table
+
+    spec = black_abnormal_spec()
+
+    def fails(inputs):
+        raise ValueError("made to fail")
+
+    spec.frame = fails
+    table = build_risk_table(Inputs(spark, sf001), [spec], str(tmp_path / "risk"), "202403")
+    assert dict(table.dtypes)["black_abnormal"] == "int" and table.where("black_abnormal IS NOT NULL").count() == 0
+
+
+def test_rerun_without_previous_snapshot_empties_the_change_log(spark, sf001):
+    from corpflow.plans.registry import registry_change_log
+
+    assert registry_change_log(spark, sf001).count() > 0
+    assert registry_change_log(spark, sf001, old_dt=None).count() == 0
