@@ -9,6 +9,7 @@ a run of letters in lower case.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from corpflow.llm.words import per_text, series_batches, small_batches, split_wo
 DOCS_OF_A_LANGUAGE = 2_000
 PATTERNS = 300_000
 LONGEST_GRAM = 5
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 SURE_WORDS = 50
 UNKNOWN = "und"
 
@@ -104,33 +106,62 @@ def fit_languages(docs: DataFrame, most_docs: int = DOCS_OF_A_LANGUAGE) -> Langu
 
 
 class _Votes:
-    """The votes of distinct words, each looked up once and remembered; the last column tells whether it has letters."""
+    """The votes of distinct words, each looked up once and remembered.
 
-    def __init__(self, model: LanguageModel):
-        self.model, self.known = model, {}
-        self.table = np.zeros((WORDS_KEPT, len(model.languages) + 1))
+    ``table`` begins with the model's own scores, so a form that is a known
+    word needs no row of its own. The last column counts words of letters.
+    """
 
-    def _vote(self, form: bytes) -> np.ndarray:
-        out, model = np.zeros(self.table.shape[1]), self.model
-        for word in _letters(form):
-            rows = [model.words[word]] if word in model.words else []
+    def __init__(self, model: LanguageModel):
+        self.model, own = model, len(model.scores)
+        self.table = np.zeros((own + WORDS_KEPT, len(model.languages) + 1))
+        self.table[:own, :-1], self.table[:own, -1] = model.scores, 1
+        self._forget()
+
+    def _forget(self) -> None:
+        self.used, self.forms, self.words = len(self.model.scores), {}, dict(self.model.words)
+
+    def _add(self, votes: np.ndarray) -> int:
+        if self.used == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((WORDS_KEPT, self.table.shape[1]))])
+        self.table[self.used] = votes
+        self.used += 1
+        return self.used - 1
+
+    def _word(self, word: str) -> int:
+        """The row of a word; one that isn't known takes the mean of its longest known n-grams."""
+        row = self.words.get(word)
+        if row is None:
+            votes = np.zeros(self.table.shape[1])
             for size in range(LONGEST_GRAM, 0, -1):
-                rows = rows or [model.grams[gram] for gram in _grams(word, size) if gram in model.grams]
-            if rows:
-                out[:-1] += model.scores[rows].mean(axis=0)
-            out[-1] += 1
-        return out
+                rows = [self.model.grams[gram] for gram in _grams(word, size) if gram in self.model.grams]
+                if rows:
+                    votes = self.table[rows].sum(axis=0) / len(rows)
+                    break
+            votes[-1] = 1
+            row = self.words[word] = self._add(votes)
+        return row
+
+    def _form(self, form: bytes) -> int:
+        rows = [self._word(word) for word in _letters(form)]
+        row = self.forms[form] = rows[0] if len(rows) == 1 else self._add(self.table[rows].sum(axis=0))
+        return row
 
     def __call__(self, forms: list[bytes]) -> np.ndarray:
-        if len(self.known) + len(forms) > len(self.table):
-            self.known.clear()
-        if len(forms) > len(self.table):
-            return np.array([self._vote(form) for form in forms])
-        for form in forms:
-            if form not in self.known:
-                self.table[len(self.known)] = self._vote(form)
-                self.known[form] = len(self.known)
-        return self.table[[self.known[form] for form in forms]]
+        if self.used > len(self.model.scores) + WORDS_KEPT:
+            self._forget()
+        return self.table[[self.forms[form] if form in self.forms else self._form(form) for form in forms]]
+
+
+_VOTES: dict[str, _Votes] = {}
+
+
+def _votes(key: str, model: Broadcast) -> _Votes:
+    """One for each Python worker, so that its tasks share the model and the words they have met."""
+    if key not in _VOTES:
+        _VOTES.clear()
+        _VOTES[key] = _Votes(model.value)
+    return _VOTES[key]
 
 
 def _predict(texts: pa.Array, votes: _Votes) -> tuple[np.ndarray, np.ndarray]:
@@ -157,14 +188,12 @@ def text_language(spark: SparkSession, model: LanguageModel) -> callable:
     don't all come out as certain. Ties go to the language first in the
     alphabet.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared, key = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        votes = _Votes(shared.value)
-        for texts in batches:
-            found = [_predict(batch.column("text"), votes) for batch in series_batches(texts)]
-            yield pd.DataFrame({"lang": np.concatenate([lang for lang, _ in found]), "score": np.concatenate([s for _, s in found])})
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        found = [_predict(batch.column("text"), _votes(key, shared)) for batch in series_batches(texts)]
+        return pd.DataFrame({"lang": np.concatenate([lang for lang, _ in found]), "score": np.concatenate([s for _, s in found])})
     return predict
 
 
