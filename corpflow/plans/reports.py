@@ -20,9 +20,9 @@ from corpflow.operators.ranking import running_total
 from corpflow.operators.relational import cumulative_at
 from corpflow.operators.summaries import category_shares as category_shares_op
 from corpflow.operators.summaries import count_map, hierarchy_totals as hierarchy_totals_op, nested_count_map, sum_map
-from corpflow.plans.inputs import RUN_DATE, RUN_SNAPSHOT, Inputs
+from corpflow.plans.inputs import RUN_DATE, RUN_SNAPSHOT, Inputs, add_months
 from corpflow.plans.registry import registry_survivors
-from corpflow.session import output_root
+from corpflow.session import cut_lineage, output_root
 from corpflow.sources.files import kv_export, path_exists, run_folder, write_partitions
 
 
@@ -34,7 +34,8 @@ def hierarchy_totals(spark: SparkSession, data_dir: str, month: str = "2024-03")
     """Receipts of one month totalled per county, per province and overall, each company counted once per member."""
     inputs = Inputs(spark, data_dir)
     first = _dt.date.fromisoformat(f"{month}-01")
-    receipts = inputs.table("fx_receipts").where(F.trunc("rcv_date", "month") == F.lit(first))
+    receipts = inputs.table("fx_receipts").where(
+        (F.col("rcv_date") >= F.lit(first)) & (F.col("rcv_date") < F.lit(add_months(first, 1))))
     companies = registry_survivors(inputs).select("corp_code", "county_code", "province_code")
     joined = receipts.select("corp_code", "tx_amt_usd").join(companies, "corp_code")
     return hierarchy_totals_op(joined, [("county", F.col("county_code")), ("province", F.col("province_code"))],
@@ -103,14 +104,14 @@ def event_count_frame(inputs: Inputs) -> DataFrame:
                        "counts", F.col("total").cast("long").alias("total"))
 
 
-def event_count_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_ranges: int = 8) -> DataFrame:
+def event_count_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_ranges: int | None = None) -> DataFrame:
     """Per company and record type, a JSON map of adverse records per month, exported as key-value lines.
 
     The export is ``rowkey<TAB>counts`` text, range-partitioned and sorted by
     rowkey, written to ``out_dir``, which must not exist yet (default: a new
     run folder under ``exports/event_count_maps`` of the output root).
     """
-    frame = event_count_frame(Inputs(spark, data_dir))
+    frame = cut_lineage(event_count_frame(Inputs(spark, data_dir)))  # exported and returned
     path = out_dir or run_folder(os.path.join(output_root(spark), "exports", "event_count_maps"))
     kv_export(frame, "rowkey", "counts", path, n_ranges)
     return frame

@@ -145,14 +145,17 @@ def write_text(df: DataFrame, column: str, path: str, n_files: int | None = None
     out.write.mode(mode).text(path)
 
 
-def kv_export(df: DataFrame, key: str, value: str, path: str, n_ranges: int, mode: str = "errorifexists") -> None:
+def kv_export(df: DataFrame, key: str, value: str, path: str, n_ranges: int | None = None,
+              mode: str = "errorifexists") -> None:
     """Load-ready ``rowkey<TAB>json`` lines, range-partitioned and sorted by key.
 
     Range partitioning makes every file cover one contiguous key range, which
     is what a sorted key-value bulk load needs; sorting happens within each
-    partition, never on one machine.
+    partition, never on one machine. Without ``n_ranges`` the session's
+    shuffle partitions decide, less those that adaptive execution gathers.
     """
-    lines = (df.repartitionByRange(n_ranges, key).sortWithinPartitions(key)
+    ranged = df.repartitionByRange(n_ranges, key) if n_ranges else df.repartitionByRange(key)
+    lines = (ranged.sortWithinPartitions(key)
              .select(F.concat_ws("\t", F.col(key), F.col(value)).alias("value")))
     lines.write.mode(mode).text(path)
 

@@ -182,7 +182,7 @@ def test_snapshot_store_retention_round_trip(spark, tiny_dir, tmp_path):
 
     root = str(tmp_path / "store")
     registry = read_table(spark, tiny_dir, "corp_registry")
-    publish_version(registry, root, "dt", 3)
+    publish_version(registry, root, "dt")
     kept = {r["dt"]: r["n_rows"] for r in retain_snapshots(spark, root, D(2024, 4, 1), 5, "dt").collect()}
     assert kept == {"20240331": 3}
     current = read_store(spark, root).withColumn("dt", F.col("dt").cast("string"))
