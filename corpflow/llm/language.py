@@ -17,17 +17,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import fold
-from corpflow.llm.words import per_text, series_batches, small_batches, split_words
+from corpflow.llm.words import kept, per_text, series_batches, small_batches, split_words
 
 DOCS_OF_A_LANGUAGE = 2_000
 PATTERNS = 300_000
 LONGEST_GRAM = 5
-WORDS_KEPT = 600_000
+WORDS_KEPT = 400_000
 SURE_WORDS = 50
 UNKNOWN = "und"
 
@@ -153,17 +152,6 @@ class _Votes:
         return self.table[[self.forms[form] if form in self.forms else self._form(form) for form in forms]]
 
 
-_VOTES: dict[str, _Votes] = {}
-
-
-def _votes(key: str, model: Broadcast) -> _Votes:
-    """One for each Python worker, so that its tasks share the model and the words they have met."""
-    if key not in _VOTES:
-        _VOTES.clear()
-        _VOTES[key] = _Votes(model.value)
-    return _VOTES[key]
-
-
 def _predict(texts: pa.Array, votes: _Votes) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest language of each text and its probability."""
     names, words = np.array([*votes.model.languages, UNKNOWN], object), split_words(texts)
@@ -192,7 +180,8 @@ def text_language(spark: SparkSession, model: LanguageModel) -> callable:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [_predict(batch.column("text"), _votes(key, shared)) for batch in series_batches(texts)]
+        votes = kept(key, lambda: _Votes(shared.value))
+        found = [_predict(batch.column("text"), votes) for batch in series_batches(texts)]
         return pd.DataFrame({"lang": np.concatenate([lang for lang, _ in found]), "score": np.concatenate([s for _, s in found])})
     return predict
 

@@ -79,7 +79,8 @@ class Lexicon:
         found = np.full(len(starts), -1, np.int64)
         if not len(self.arcs):
             return found
-        alive, state, place, at = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), starts
+        alive, at = np.arange(len(starts)), starts
+        state, place = np.zeros((2, len(starts)), np.int64)
         while len(alive):
             done = at == ends[alive]
             ended = done & (self.final[state] == 1)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from corpflow.llm import bloom
 from corpflow.llm.components import components
 from corpflow.llm.staging import staged
-from corpflow.llm.words import mix, per_text, small_batches, split_words
+from corpflow.llm.words import mix, per_text, series_batches, small_batches, split_words
 
 ROWS = 2
 MISSED = 5e-4
@@ -142,9 +142,11 @@ def _link(threshold: float) -> callable:
 def _links(docs: DataFrame, sketches: DataFrame, size: int, threshold: float, block: int) -> DataFrame:
     """Links that join all sets which meet in a table and are similar enough."""
     nodes = staged(sketches.where("n_shingles > 0").select("node", "n_shingles", "one", "two").dropDuplicates(["node"]))
-    pairs = nodes.select("node", F.posexplode("one").alias("i", "x"), "two").select("node", "i", "x", F.posexplode("two").alias("j", "y"))
+    pairs = nodes.select("node", F.posexplode("one").alias("i", "x"), "two").select(
+        "node", "i", "x", F.posexplode("two").alias("j", "y"))
     keys = pairs.select("node", F.xxhash64("i", "x", "j", "y").alias("key"))
-    shared = staged(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last"))
+    ends = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    shared = staged(ends.where("hub <> last").drop("last"))
     members = keys.join(shared, "key").select("hub", "node").distinct().join(nodes.select("node", "n_shingles"), "node")
     members = staged(members)
     sizes = staged(members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks")))
@@ -194,7 +196,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
 
     @F.pandas_udf("long")
     def node(texts: pd.Series) -> pd.Series:
-        return pd.Series(_nodes(*shingle_sets(pa.Array.from_pandas(texts, type=pa.large_string()), size)))
+        return pd.Series(np.concatenate([_nodes(*shingle_sets(b.column("text"), size)) for b in series_batches(texts)]))
 
     rows = docs.select(F.struct("*").alias("doc"), node(F.col("text").cast("string")).alias("own"))
     kept = rows.join(stays, F.col("doc.doc_id").cast("long").eqNullSafe(stays["doc_id"]) & (F.col("own") == stays["node"]))

@@ -130,7 +130,8 @@ def _listed(shared, most: int, within: float, spread: bool) -> callable:
                 taken = (lists >= 0) & (far <= within * far[:, :1] + 1e-12)
                 if spread:
                     for k in range(1, lists.shape[1]):
-                        between = np.sqrt(((centroids.points[lists[:, :k]] - centroids.points[lists[:, k]][:, None]) ** 2).sum(axis=2))
+                        apart = centroids.points[lists[:, :k]] - centroids.points[lists[:, k]][:, None]
+                        between = np.sqrt((apart ** 2).sum(axis=2))
                         taken[:, k] &= ~(taken[:, :k] & (between < far[:, k:k + 1])).any(axis=1)
                     taken &= np.cumsum(taken, axis=1) <= most
                 row, column = np.nonzero(taken)
@@ -147,7 +148,8 @@ def _closest(count: int) -> callable:
         out = {"query_id": [], "vec_id": [], "score": []}
         if len(queries) and len(rows):
             ids = rows["id"].to_numpy()
-            wanted, points = (np.frombuffer(b"".join(t["vector"].to_pylist()), np.float64).reshape(len(t), -1) for t in (queries, rows))
+            wanted, points = (np.frombuffer(b"".join(t["vector"].to_pylist()), np.float64).reshape(len(t), -1)
+                              for t in (queries, rows))
             norms = (points ** 2).sum(axis=1)
             for query, vector in zip(queries["id"].to_pylist(), wanted, strict=True):
                 rough = np.where(ids == query, np.inf, norms - 2 * points @ vector)
@@ -192,8 +194,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     met = []
     for table, mine, other in ((asked, "queries", "rows"), (postings, "rows", "queries")):
         sized = table.join(blocks, "list").withColumn("own_blocks", F.col(f"{mine}_blocks"))
-        sized = sized.withColumn(f"{mine}_block", own).withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        met.append(sized.select("list", "queries_block", "rows_block", "id", "vector").groupBy("list", "queries_block", "rows_block"))
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        sized = sized.withColumn(f"{mine}_block", own).withColumn(f"{other}_block", every)
+        block = ["list", "queries_block", "rows_block"]
+        met.append(sized.select(*block, "id", "vector").groupBy(*block))
     found = met[0].cogroup(met[1]).applyInArrow(_closest(count), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -11,8 +11,8 @@ document where a window ends.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +22,12 @@ from pyspark.sql import functions as F
 
 from corpflow.llm.staging import staged
 from corpflow.llm.tokens import WordIds
-from corpflow.llm.words import joined, small_batches, split_words
+from corpflow.llm.words import joined, kept, small_batches, split_words
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 800_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def _words(settings: str) -> WordIds:
-    """One for each Python worker, so that its tasks share the words they have met."""
-    return WordIds(settings, WORDS_KEPT)
-
-
 def text_ids(texts: pa.Array, known: WordIds) -> list[np.ndarray]:
     """The ids of each text, from those of its words; null and empty texts have none.
 
@@ -48,8 +42,10 @@ def text_ids(texts: pa.Array, known: WordIds) -> list[np.ndarray]:
 
 
 def _tokenize(settings: Broadcast, end_id: int) -> callable:
+    key = uuid.uuid4().hex
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = _words(settings.value), 0
+        known, before = kept(f"packing {key}", lambda: WordIds(settings.value, WORDS_KEPT)), 0
         task = TaskContext.get().partitionId()
         kind = np.uint16 if max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         for batch in small_batches(batches, "text"):

@@ -8,7 +8,7 @@ up once per batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,6 +29,17 @@ IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
+_KEPT: dict[str, object] = {}
+
+
+def kept(key: str, make: Callable[[], object]) -> object:
+    """What a Python worker keeps from task to task: one thing at a time, so that the stages of a job don't add up."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers so that every bit depends on every other (a bijection)."""
     values = values ^ (values >> _U64(30))
