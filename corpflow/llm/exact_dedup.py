@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from corpflow.llm import bloom
 from corpflow.llm.staging import staged
+from corpflow.llm.words import forget
 
 
 def _digests(texts: pa.Array) -> list[bytes]:
@@ -36,6 +37,7 @@ def _keys(digests: list[bytes]) -> np.ndarray:
 
 
 def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         digests = _digests(batch.column("text"))
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "digest": pa.array(digests, pa.binary()),

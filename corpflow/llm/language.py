@@ -24,9 +24,9 @@ from corpflow.llm.sampling import fold
 from corpflow.llm.words import kept, per_text, series_batches, small_batches, split_words
 
 DOCS_OF_A_LANGUAGE = 2_000
-PATTERNS = 300_000
+PATTERNS = 150_000
 LONGEST_GRAM = 5
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 SURE_WORDS = 50
 UNKNOWN = "und"
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from corpflow.llm import bloom
 from corpflow.llm.components import components
 from corpflow.llm.staging import staged
-from corpflow.llm.words import mix, per_text, series_batches, small_batches, split_words
+from corpflow.llm.words import forget, mix, per_text, series_batches, small_batches, split_words
 
 ROWS = 2
 MISSED = 5e-4
@@ -73,6 +73,7 @@ def _sketch(size: int, bands: int) -> callable:
     factors = np.random.default_rng(11).integers(1, 1 << 63, (2 * bands, ROWS, 2), dtype=np.uint64) | _U64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in small_batches(batches, "text"):
             values, bounds = shingle_sets(batch.column("text"), size)
             keys = np.zeros((batch.num_rows, 2 * bands), np.uint64)

@@ -40,6 +40,11 @@ def kept(key: str, make: Callable[[], object]) -> object:
     return _KEPT[key]
 
 
+def forget() -> None:
+    """Frees what an earlier stage of the job left in this worker."""
+    _KEPT.clear()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers so that every bit depends on every other (a bijection)."""
     values = values ^ (values >> _U64(30))
