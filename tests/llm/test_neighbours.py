@@ -45,6 +45,28 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert [i for _, i, _ in found[250]] == list(range(200, 210))
 
 
+def test_recall_without_clusters_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 40)
+    points = np.random.default_rng(5).normal(size=(12_000, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame([(k, v, "", 0) for k, v in enumerate(points.tolist())], SCHEMA)
+    found = {}
+    for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(found) == 120 and all(len(ids) == 10 for ids in found.values())
+    hits = sum(len(ids & set(np.argsort(-points @ points[query], kind="stable")[1:11].tolist())) for query, ids in found.items())
+    assert hits >= 0.9 * 1200
+
+
+def test_lonely_queries_read_on(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    points = np.random.default_rng(6).normal(size=(2000, 8))
+    points[:5] += 1000
+    vectors = spark.createDataFrame([(k, v, "", 0) for k, v in enumerate(points.tolist())], SCHEMA)
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 < 5"))
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {10}
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(k, [float(k), 1.0], "", 0) for k in range(4)], SCHEMA)
     assert [(r.vec_id, r.score) for r in neighbours.nearest_neighbours(few, few.where("vec_id = 1")).orderBy("rank").collect()] == [
