@@ -155,10 +155,12 @@ def _links(docs: DataFrame, sketches: DataFrame, size: int, threshold: float, bl
     wanted = bloom.bloom_filter(members.select("node").distinct(), bloom.cells_for(total["rows"]))
     sets = docs.mapInArrow(_full_sets(size, wanted), "node long, shingles binary").dropDuplicates(["node"])
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = members.join(sizes, "hub").select("hub", "node", own.alias("own"), other.alias("other"))
-    met = met.select("node", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+    met = members.join(sizes, "hub").select("hub", "node", "blocks", own.alias("own"), other.alias("other"))
+    met = met.select("node", "blocks", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
     bundles = max(1, int(total["n"] or 0) // block)
-    rows = met.join(sets, "node").withColumn("bundle", F.pmod("group", F.lit(bundles)))
+    # Small groups share a bundle; two blocks of a large one are a bundle of their own, however many blocks there are.
+    bundle = F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod("group", F.lit(bundles)))
+    rows = met.join(sets, "node").select("node", "group", "shingles", bundle.alias("bundle"))
     return rows.groupBy("bundle").applyInArrow(_link(threshold), "a long, b long")
 
 

@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from corpflow.llm import near_dedup
 from corpflow.llm.components import components
 from corpflow.llm.near_dedup import drop_near_copies, near_copies
 
@@ -53,6 +55,22 @@ def test_matches_all_pairs(spark, size, threshold, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_tasks_hold_a_few_blocks_of_a_large_group(spark, monkeypatch):
+    def measure(threshold):
+        return lambda rows: pa.table({"a": [sum(len(s.as_py()) // 8 for s in rows["shingles"])], "b": [len(rows)]})
+
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(100)]
+    copies = [" ".join([*base[:k % 100], f"other{k}", *base[k % 100 + 1:]]) for k in range(400)]
+    rng.shuffle(copies)
+    monkeypatch.setattr(near_dedup, "_link", measure)
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    sketches = docs.mapInArrow(near_dedup._sketch(3, near_dedup.bands_for(0.85)),
+                               "doc_id long, n_shingles long, node long, one array<long>, two array<long>")
+    held = [r.a for r in near_dedup._links(docs, sketches, 3, 0.85, 2000).collect()]
+    assert sum(held) > 400 * 98 and max(held) <= 4 * 2000
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(k, t, f"n{k}", k) for k, t in enumerate(texts())]
     docs = spark.createDataFrame([*rows, rows[20], rows[20]], SCHEMA)
