@@ -5,9 +5,11 @@ from the root down to it. Articles are written in few paths that hold long,
 punctuated text; menus and notices lie in paths with short, linked scraps. So
 text length and punctuation are summed up over all blocks of a path, smoothed
 over neighbouring blocks, fused into one value and held against a threshold of
-the page itself. The element around the blocks that pass is the article. All
-its blocks belong to the text, short ones too, save those in elements that
-name themselves as something else.
+the page itself. All blocks that pass are the article's text, wherever they
+are, save links and those in elements that name themselves as something else.
+Other blocks join them if they lie in the same article or section, if they aren't
+links and lie in the element around most of the text, or if they are the
+heading of what follows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
               "small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption".split())
 # An opening tag ends an open element of these kinds, unless one of the bounding elements lies between.
 _BLOCKS = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
@@ -153,25 +156,41 @@ def main_text(html: str | None) -> str:
     fused = [sqrt(a * b) for a, b in zip(values, smooth, strict=True)]
     sizes = [len(text) for _, text in blocks]
     limit = THRESHOLD * sum(a * b for a, b in zip(fused, sizes, strict=True)) / sum(sizes)
-    chosen = [value >= limit for value in fused]
+    passed = [value >= limit for value in fused]
+    chosen = [good and block.linked < len(text) / 2 for good, (block, text) in zip(passed, blocks, strict=True)]
+    chosen = chosen if any(chosen) else passed
     held: dict[int, int] = defaultdict(int)
     for (block, _), size, good in zip(blocks, sizes, chosen, strict=True):
         for element in block.above:
             held[element.number] += size * good
-    article = _around(blocks, held)
-    return "\n\n".join(text for block, text in blocks if any(e.number == article for e in block.above))
-
-
-def _around(blocks: list[tuple[Block, str]], held: dict[int, int]) -> int:
-    """The number of the element that is the article: the fullest one marked so, else the innermost around most chosen text."""
+    around, marked = _around(blocks, held)
+    whole = {around} if marked else set()
+    for (block, _), good in zip(blocks, chosen, strict=True):
+        holders = [e.number for e in block.above if e.name == "article" or not marked and e.name not in _LEAVES]
+        whole.update(holders[-1:] if good else [])
+    kept = []
+    for (block, text), good in zip(blocks, chosen, strict=True):
+        above = {e.number for e in block.above}
+        kept.append(good or bool(above & whole) or around in above and block.linked < len(text) / 2)
+    for k in range(len(blocks) - 2, -1, -1):
+        block, text = blocks[k]
+        kept[k] |= kept[k + 1] and block.above[-1].name in _HEADINGS and block.linked < len(text) / 2
+    return "\n\n".join(text for (_, text), good in zip(blocks, kept, strict=True) if good)
+
+
+def _around(blocks: list[tuple[Block, str]], held: dict[int, int]) -> tuple[int, bool]:
+    """The element whose short blocks belong to the text, and whether it is marked as an article.
+
+    That is the fullest one marked so, else the innermost around most chosen text.
+    """
     total = held[0]
     marked = {e.number: held[e.number] for block, _ in blocks for e in block.above if e.name in ("article", "main")}
     best = max(marked, key=lambda number: (marked[number], number), default=0)
     if best and marked[best] >= total / 2:
-        return best
+        return best, True
     inner = {e.number for block, _ in blocks for e in block.above
              if e.name not in _LEAVES and held[e.number] >= MOST_OF_IT * total}
-    return max(inner, default=0)
+    return max(inner, default=0), False
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

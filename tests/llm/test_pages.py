@@ -26,6 +26,14 @@ PAGES = {
     "unclosed": f'{HEAD}<nav>{MENU}</nav><main><header><h1>{ARTICLE[0]}</h1></header>{BODY.partition("</h1>")[2]}<div hidden>no, no.</div>',
 }
 
+FIRST, SECOND = BODY.split("<p>The second")
+PAGES |= {
+    "split": f'{HEAD}<nav><ul>{MENU}</ul></nav><article>{FIRST}</article><div class="ad">Buy now.</div><article><p>The second{SECOND}'
+             '</article><footer>Us, all rights.</footer>',
+    "lead apart": f'{HEAD}<div><ul>{MENU}</ul></div><div><h1>{ARTICLE[0]}</h1></div><div><p>{ARTICLE[1]}</p></div>'
+                  f'<div><p>{ARTICLE[2]}<p>The second{SECOND}</div><div><a href=a>About</a> <a href=b>Contact</a></div>',
+}
+
 
 @pytest.mark.parametrize("name", PAGES)
 def test_article_alone(name):
@@ -35,6 +43,7 @@ def test_article_alone(name):
 def test_pages_without_article():
     assert [main_text(x) for x in (None, "", "   ", "<html><body><nav>Menu</nav></body></html>", "<script>x")] == [""] * 5
     assert main_text("just text, no tags &copy") == "just text, no tags ©"
+    assert main_text("<div><a href=a>One link</a></div><div><a href=b>Another</a></div>") == "One link\n\nAnother"
     assert main_text("<p>a <b") == "a <b" and main_text("<" * 3000 + "p>") .startswith("<")
 
 
