@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from corpflow.llm.tokens import SHIFTED
 from corpflow.llm.words import per_text, small_batches, split_words
 
-LONGEST_WORD = 100
+FEW_WORDS = 64
 
 
 @dataclass
@@ -40,11 +41,13 @@ class PieceCounter:
     popped: np.ndarray
 
     def counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Pieces of each word ``data[start:end]``; a word that can't be split or is too long is one unknown piece."""
-        out = np.ones(len(starts), np.int64)
-        alive = np.flatnonzero(ends - starts <= LONGEST_WORD)
-        state, pieces, at = np.zeros(len(alive), np.int64), np.zeros(len(alive), np.int64), starts[alive]
-        while len(alive):
+        """Pieces of each word ``data[start:end]``, however long; a word that can't be split is one unknown piece.
+
+        All words advance together. The last few, which are the longest, are finished one by one.
+        """
+        out, alive = np.ones(len(starts), np.int64), np.arange(len(starts))
+        state, pieces, at = np.zeros(len(alive), np.int64), np.zeros(len(alive), np.int64), starts
+        while len(alive) > FEW_WORDS:
             over = at == ends[alive]
             done = over & (state == 1)
             out[alive[done]] = pieces[done]
@@ -56,8 +59,29 @@ class PieceCounter:
             at = at + fits
             on = ~done & (state >= 0)
             alive, state, pieces, at = alive[on], state[on], pieces[on], at[on]
+        for k, *reached in zip(alive.tolist(), state.tolist(), pieces.tolist(), at.tolist(), strict=True):
+            out[k] = self._finish(data[reached[2]:ends[k]].tobytes(), *reached[:2])
         return out
 
+    @cached_property
+    def _steps(self) -> tuple[dict[int, int], list[int], list[int]]:
+        return dict(zip(self.arcs.tolist(), self.targets.tolist(), strict=True)), self.links.tolist(), self.popped.tolist()
+
+    def _finish(self, rest: bytes, state: int, pieces: int) -> int:
+        """Pieces of a word of which ``rest`` is still to be read."""
+        arcs, links, popped = self._steps
+        for byte in rest:
+            while (target := arcs.get((state << 8) + byte)) is None:
+                pieces, state = pieces + popped[state], links[state]
+                if state < 0:
+                    return 1
+            state = target
+        while state != 1:
+            pieces, state = pieces + popped[state], links[state]
+            if state < 0:
+                return 1
+        return pieces
+
 
 def compile_pieces(first: list[bytes], later: list[bytes]) -> PieceCounter:
     """The automaton for pieces that begin a word and pieces that continue one."""
