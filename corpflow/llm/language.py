@@ -82,7 +82,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(docs: DataFrame, most_docs: int = DOCS_OF_A_LANGUAGE) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of about ``most_docs`` documents of each language; rows without ``lang`` don't count.
 
-    The most frequent words and n-grams are kept, ``PATTERNS`` of each.
+    ``PATTERNS`` words and as many n-grams are kept: those with the largest share of the uses in any one language,
+    so that a language with few documents keeps its own.
     """
     known = docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang").where("lang IS NOT NULL")
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
@@ -92,11 +93,13 @@ def fit_languages(docs: DataFrame, most_docs: int = DOCS_OF_A_LANGUAGE) -> Langu
     shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(min(1, most_docs / sizes[lang]) * (1 << 20)))))
     sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < shares[F.col("lang")])
     counts = sample.select("text", "lang").mapInArrow(_count, "lang string, whole boolean, pattern string, uses long")
-    table = counts.groupBy("whole", "pattern").pivot("lang", languages).agg(F.sum("uses")).fillna(0)
-    table = table.withColumn("uses", sum((F.col(f"`{lang}`") for lang in languages), F.lit(0))).cache()
+    table = counts.groupBy("whole", "pattern").pivot("lang", languages).agg(F.sum("uses")).fillna(0).cache()
+    sums = table.groupBy("whole").agg(*(F.sum(f"`{lang}`") for lang in languages)).collect()
+    totals = {whole: uses for whole, *uses in sums}
     found, scores = [], []
     for whole in (True, False):
-        rows = table.where(F.col("whole") == whole).orderBy(F.desc("uses"), "pattern").limit(PATTERNS).toPandas()
+        shares = [F.col(f"`{lang}`") / max(1, n) for lang, n in zip(languages, totals.get(whole, [1] * len(languages)), strict=True)]
+        rows = table.where(F.col("whole") == whole).orderBy(F.desc(F.array_max(F.array(*shares))), "pattern").limit(PATTERNS).toPandas()
         uses = rows[languages].to_numpy(float) + 0.5
         found.append({pattern: k + sum(map(len, found)) for k, pattern in enumerate(rows["pattern"])})
         scores.append(np.log(uses / uses.sum(axis=0)) if len(rows) else np.zeros((0, len(languages))))
@@ -149,7 +152,8 @@ class _Votes:
     def __call__(self, forms: list[bytes]) -> np.ndarray:
         if self.used > len(self.model.scores) + WORDS_KEPT:
             self._forget()
-        return self.table[[self.forms[form] if form in self.forms else self._form(form) for form in forms]]
+        rows = [self.forms[form] if form in self.forms else self._form(form) for form in forms]
+        return self.table[rows]  # only now, as new words may have moved the table
 
 
 def _predict(texts: pa.Array, votes: _Votes) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from corpflow.llm import language
 from corpflow.llm.language import fit_languages, identify
 from corpflow.llm.quality import fit_quality, score_quality
 from corpflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -30,6 +33,24 @@ def test_languages_on_unseen_texts(spark):
     assert [got[k].lang_pred for k in odd] == ["und"] * 3 + ["south"] * 2 and got[100].score == 0
 
 
+def test_rare_language_keeps_its_patterns(spark, monkeypatch):
+    """The rare language has the letters of the other one in another order, so single letters can't tell them apart."""
+    monkeypatch.setattr(language, "PATTERNS", 60)
+    monkeypatch.setitem(SYLLABLES, "rare", [part[::-1] for part in SYLLABLES["north"]])
+    rng = random.Random(7)
+    langs = ["rare"] * 3 + ["north"] * 300
+    model = fit_languages(spark.createDataFrame([(k, invented(rng, lang), lang, "") for k, lang in enumerate(langs)], DOCS))
+    rows = [(k, invented(rng, "rare"), "", "") for k in range(40)]
+    assert sum(r.lang_pred == "rare" for r in identify(spark.createDataFrame(rows, DOCS), model).collect()) >= 38
+    assert len({f" {part}" for part in SYLLABLES["rare"]} & set(model.grams)) >= 2
+
+
+def test_more_new_words_than_the_table_has_room_for(monkeypatch):
+    monkeypatch.setattr(language, "WORDS_KEPT", 3)
+    model = language.LanguageModel(["north"], {"ka": 0}, {"k": 0}, np.zeros((1, 1)))
+    assert language._Votes(model)([b"k" * n for n in range(1, 12)]).shape == (11, 2)
+
+
 def test_languages_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None, "")], DOCS)
     assert [r.lang_pred for r in identify(docs, fit_languages(docs.limit(0))).collect()] == ["und"]
