@@ -54,14 +54,14 @@ def _letters(form: bytes) -> list[str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, Counter] = {}
+    counts: dict[int, Counter] = {}
     for batch in small_batches(batches, "text"):
         words = split_words(batch.column("text"))
         if not len(words.starts):
             continue
         codes, first = words.distinct()
-        forms, langs = words.take(first), np.repeat(np.array(batch.column("lang").to_pylist(), object), words.counts)
-        for lang in set(langs):
+        forms, langs = words.take(first), np.repeat(batch.column("lang").to_numpy(), words.counts)
+        for lang in np.unique(langs).tolist():
             own = counts.setdefault(lang, Counter())
             used = np.bincount(codes[langs == lang], minlength=len(forms))
             for k in np.flatnonzero(used):
@@ -75,7 +75,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     grams[gram] += n
         for whole, found in ((True, own), (False, grams)):
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(found), pa.string()), "whole": pa.array([whole] * len(found)),
+                "lang": pa.array([lang] * len(found), pa.int32()), "whole": pa.array([whole] * len(found)),
                 "pattern": pa.array(list(found), pa.string()), "uses": pa.array(list(found.values()), pa.int64())})
 
 
@@ -90,17 +90,20 @@ def fit_languages(docs: DataFrame, most_docs: int = DOCS_OF_A_LANGUAGE) -> Langu
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
-    shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(min(1, most_docs / sizes[lang]) * (1 << 20)))))
-    sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < shares[F.col("lang")])
-    counts = sample.select("text", "lang").mapInArrow(_count, "lang string, whole boolean, pattern string, uses long")
-    table = counts.groupBy("whole", "pattern").pivot("lang", languages).agg(F.sum("uses")).fillna(0).cache()
-    sums = table.groupBy("whole").agg(*(F.sum(f"`{lang}`") for lang in languages)).collect()
-    totals = {whole: uses for whole, *uses in sums}
+    numbers = F.create_map(*(F.lit(x) for k, lang in enumerate(languages) for x in (lang, k)))
+    shares = F.array(*(F.lit(int(min(1, most_docs / sizes[lang]) * (1 << 20))) for lang in languages))
+    sample = known.withColumn("lang", numbers[F.col("lang")])
+    sample = sample.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.get(shares, F.col("lang")))
+    counts = sample.select("text", "lang").mapInArrow(_count, "lang int, whole boolean, pattern string, uses long")
+    columns = [f"uses_{k}" for k in range(len(languages))]
+    table = counts.groupBy("whole", "pattern").pivot("lang", list(range(len(languages)))).agg(F.sum("uses"))
+    table = table.toDF("whole", "pattern", *columns).fillna(0).cache()
+    totals = {whole: uses for whole, *uses in table.groupBy("whole").agg(*map(F.sum, columns)).collect()}
     found, scores = [], []
     for whole in (True, False):
-        shares = [F.col(f"`{lang}`") / max(1, n) for lang, n in zip(languages, totals.get(whole, [1] * len(languages)), strict=True)]
+        shares = [F.col(name) / max(1, n) for name, n in zip(columns, totals.get(whole, [1] * len(columns)), strict=True)]
         rows = table.where(F.col("whole") == whole).orderBy(F.desc(F.array_max(F.array(*shares))), "pattern").limit(PATTERNS).toPandas()
-        uses = rows[languages].to_numpy(float) + 0.5
+        uses = rows[columns].to_numpy(float) + 0.5
         found.append({pattern: k + sum(map(len, found)) for k, pattern in enumerate(rows["pattern"])})
         scores.append(np.log(uses / uses.sum(axis=0)) if len(rows) else np.zeros((0, len(languages))))
     table.unpersist()

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,22 @@ from pyspark.sql import functions as F
 
 from corpflow.llm.staging import staged
 from corpflow.llm.tokens import WordIds
-from corpflow.llm.words import joined, kept, small_batches, split_words
+from corpflow.llm.words import Words, forget, joined, kept, small_batches, split_words
 
 WORDS_KEPT = 600_000
 BATCH_BYTES = 2 << 20
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def _without_stops(words: Words) -> Words:
+    """Parts a full stop or comma from the letter before it, so that a word is one form with and without."""
+    last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
+    parted = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z")))
+    stops = words.ends[parted] - 1
+    return Words(words.data, words.offsets, np.insert(words.starts, parted + 1, stops), np.insert(words.ends, parted, stops))
+
+
 def text_ids(texts: pa.Array, known: WordIds) -> list[np.ndarray]:
     """The ids of each text, from those of its words; null and empty texts have none.
 
@@ -37,6 +47,9 @@ def text_ids(texts: pa.Array, known: WordIds) -> list[np.ndarray]:
     words = split_words(texts)
     if not len(words.starts):
         return [np.empty(0, np.uint32)] * len(texts)
+    if known.lower:
+        words = replace(words, data=_LOWER[words.data])
+        words = _without_stops(words) if known.plain else words
     codes, first = words.distinct()
     ids, ends = joined(known(words.take(first)), codes)
     return np.split(ids, ends[words.bounds[1:-1]])
@@ -64,6 +77,7 @@ def _tokenize(settings: Broadcast, end_id: int) -> callable:
 
 def _cut(places: Broadcast, length: int) -> callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in small_batches(batches, "ids"):
             out = {name: [] for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")}
             for task, before, doc_id, size, width, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):

@@ -37,7 +37,7 @@ _UNREAD = {"script", "style", "noscript", "template", "textarea", "select", "but
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rp rt s samp "
               "small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
+_ASIDE = {"nav", "footer", "aside", "dialog", "menu", "head"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption".split())
 # An opening tag ends an open element of these kinds, unless one of the bounding elements lies between.
@@ -46,22 +46,31 @@ _BLOCKS = set("address article aside blockquote div dl fieldset figure footer fo
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
          **{name: ({"p"}, {"td", "th", "table", "button"}) for name in _BLOCKS}}
-# What class, id and role say about elements that aren't the article.
-_NAMED = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|adsense|banner|breadcrumbs?|captcha|comments?|consent|contentinfo|cookies?|disqus|footer|"
-    r"gdpr|hidden|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|pager|popup|promo\w*|"
-    r"recommended|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|teaser|toc|"
-    r"toolbar|widget)(?![a-z])")
+# What class, id and role say about elements that aren't the article. A name counts if it has one of the first words and
+# otherwise only the second ones, which say where or of what kind; so has-sidebar and comments-open don't count.
+_ASIDE_WORDS = re.compile(
+    r"ads?|advert\w*|adsense|banner|breadcrumbs?|captcha|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|hidden|login|"
+    r"masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|pager|popup|promo\w*|recommended|related|"
+    r"replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|teasers?|toc|toolbar|widgets?")
+_PLAIN_WORDS = re.compile(
+    r"\d*|[a-z]|the|to|and|top|bottom|left|right|main|site|page|global|primary|secondary|header|head|foot|body|inner|outer|wrap|"
+    r"wrapper|container|content|area|block|box|bar|panel|section|list|item|items|row|col|column|group|form|links?|buttons?|icons?|"
+    r"post|posts|article|articles|blog|entry|story|news|reader|user|recent|latest|popular|more|mobile|desktop|sticky|fixed|slot|"
+    r"unit|thread|template|policy|message|text|title|us|on")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_COMMENTS = re.compile(r"(\d+ |reader |all )?(comments?|kommentare?|commentaires?|comentarios?)\s*(\(\d+\))?:?", re.I)
 _CONCEALED = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _STOPS = re.compile(r"[.,;:!?。，、；：！？…]")
 
 
 @dataclass
 class Element:
+    """An open element; ``outside`` the article for sure, or ``called`` so by its names, which can be wrong."""
+
     name: str
     number: int
     outside: bool
+    called: bool
     article: bool
 
 
@@ -74,20 +83,24 @@ class Block:
     linked: int = 0
 
 
-def _outside(name: str, attributes: str, within: Element) -> bool:
-    """Whether an element isn't part of the article, by its kind or by what it calls itself."""
-    if within.outside or name in _ASIDE or name == "header" and not within.article:
-        return True
-    if name in ("html", "body", "main", "article") or not attributes:
+def _called_aside(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role says that it isn't the article; a form does so by its kind."""
+    if name in ("html", "body", "main", "article"):
         return False
-    labels = " ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(attributes))
-    spaced = re.sub(r"([a-z])([A-Z])", r"\1 \2", labels).lower()
-    return bool(_NAMED.search(spaced) or _CONCEALED.search(attributes))
+    if name == "form" or attributes and _CONCEALED.search(attributes):
+        return True
+    for label in (a or b or c for _, a, b, c in _ATTRIBUTE.findall(attributes or "")):
+        for own in label.split():
+            words = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", own).lower())
+            aside = [bool(_ASIDE_WORDS.fullmatch(word)) for word in words]
+            if any(aside) and all(known or _PLAIN_WORDS.fullmatch(word) for known, word in zip(aside, words, strict=True)):
+                return True
+    return False
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order; unclosed and misplaced tags are read as browsers do, as far as blocks need it."""
-    root = Element("", 0, False, False)
+    root = Element("", 0, False, False, False)
     stack, made, at, links = [root], 1, 0, 0
     found = [Block([root])]
     end = len(html)
@@ -126,21 +139,32 @@ def blocks_of(html: str) -> list[Block]:
                 if stack[k].name in bounds:
                     break
             if name not in _VOID:
-                article = stack[-1].article or name in ("article", "main")
-                stack.append(Element(name, made, _outside(name, tag[3], stack[-1]), article))
+                within = stack[-1]
+                outside = within.outside or name in _ASIDE or name == "header" and not within.article
+                stack.append(Element(name, made, outside, not outside and _called_aside(name, tag[3]),
+                                     within.article or name in ("article", "main")))
                 made += 1
             links = 0 if name in _BLOCKS else links
         found.append(Block(list(stack)))
     return found
 
 
+def _readable(html: str) -> list[tuple[Block, str]]:
+    """The blocks with text that aren't menus, notices and the like. An element around nearly all of it counts as none."""
+    blocks = [(block, " ".join(unescape("".join(block.text)).split())) for block in blocks_of(html) if not block.above[-1].outside]
+    blocks = [(block, text) for block, text in blocks if text]
+    held: dict[int, int] = defaultdict(int)
+    for block, text in blocks:
+        for element in block.above:
+            if element.called or not element.number:
+                held[element.number] += max(0, len(text) - block.linked)
+    return [(block, text) for block, text in blocks
+            if not any(e.called and held[e.number] <= MOST_OF_IT * held[0] for e in block.above)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order with an empty line between them, or nothing if there is none."""
-    blocks = []
-    for block in blocks_of(html or ""):
-        text = "" if block.above[-1].outside else " ".join(unescape("".join(block.text)).split())
-        if text:
-            blocks.append((block, text))
+    blocks = _readable(html or "")
     if not blocks:
         return ""
     sums: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
@@ -172,6 +196,10 @@ def main_text(html: str | None) -> str:
     for (block, text), good in zip(blocks, chosen, strict=True):
         above = {e.number for e in block.above}
         kept.append(good or bool(above & whole) or around in above and block.linked < len(text) / 2)
+    for k, (block, text) in enumerate(blocks):
+        if any(kept[:k]) and block.above[-1].name in _HEADINGS and _COMMENTS.fullmatch(text):
+            kept[k:] = [False] * (len(blocks) - k)
+            break
     for k in range(len(blocks) - 2, -1, -1):
         block, text = blocks[k]
         kept[k] |= kept[k + 1] and block.above[-1].name in _HEADINGS and block.linked < len(text) / 2

@@ -16,7 +16,7 @@ SHIFTED = {byte: 256 + k for k, byte in enumerate([*range(0x21), *range(0x7F, 0x
 
 
 class WordIds:
-    """Ids of words, each encoded once and remembered, up to ``most`` words.
+    """Ids of words, each encoded once and remembered, up to about ``most`` words; then only those in use stay.
 
     Most words are runs of Latin letters with stops or commas behind. Where the
     tokenizer's split rule is one of the two usual ones, these parts are known
@@ -45,8 +45,7 @@ class WordIds:
         """The ids of each word as bytes of 32-bit integers."""
         new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = words
+            self.known = {word: self.known[word] for word in words if word in self.known}
         others = []
         for word in new:
             parts = self.plain and self.plain.fullmatch(word.decode())

@@ -193,7 +193,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = TRAINING_D
     """Learns from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names, from about ``most_docs`` at most.
 
     Without a toxic or without a clean document nothing can be learned, and
-    every text then scores as the share of toxic labels, or 0 without any.
+    every text with words then scores as the share of toxic labels, or 0 without any.
     """
     known = about(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct(), most_docs)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").cache()
@@ -264,18 +264,20 @@ def text_toxicity(spark: SparkSession, model: ToxicityModel) -> callable:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        total = []
+        chances = []
         for batch in series_batches(texts):
             found = _evidence(shared.value, batch.column("text"))
-            total.append(sum((found[name] * k for name, k in zip(EVIDENCE, model.line, strict=False)), model.line[-1]))
-        return pd.Series(1 / (1 + np.exp(-np.concatenate(total))))
+            total = sum((found[name] * k for name, k in zip(EVIDENCE, model.line, strict=False)), model.line[-1])
+            chances.append(np.where(found["size"] > 0, 1 / (1 + np.exp(-total)), 0))
+        return pd.Series(np.concatenate(chances))
     return score
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text; a null or empty text scores as one without insults."""
+    """``doc_id`` and ``score`` (0 to 1) of every whole text; one without words, null included, has no insult and scores 0."""
     total = sum((F.col(name) * k for name, k in zip(EVIDENCE, model.line, strict=False)), F.lit(model.line[-1]))
-    return text_evidence(docs, model.weights).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    return text_evidence(docs, model.weights).select(
+        "doc_id", F.when(F.col("size") > 0, 1 / (1 + F.exp(-total))).otherwise(0.0).alias("score"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

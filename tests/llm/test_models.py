@@ -51,6 +51,16 @@ def test_more_new_words_than_the_table_has_room_for(monkeypatch):
     assert language._Votes(model)([b"k" * n for n in range(1, 12)]).shape == (11, 2)
 
 
+def test_languages_with_awkward_labels(spark):
+    """Labels that differ in case only, or that are names of columns or signs of SQL."""
+    labels = {"en": "north", "EN": "south", "whole": "north", "a`b": "south", "": "north"}
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(k, invented(rng, labels[lang]), lang, "") for k, lang in enumerate([*labels] * 20)], DOCS)
+    found = identify(docs, fit_languages(docs)).collect()
+    assert {r.lang_pred for r in found} <= set(labels)
+    assert all(labels[r.lang_pred] == labels[[*labels][r.doc_id % 5]] for r in found)
+
+
 def test_languages_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None, "")], DOCS)
     assert [r.lang_pred for r in identify(docs, fit_languages(docs.limit(0))).collect()] == ["und"]
@@ -77,7 +87,8 @@ def test_toxicity_on_unseen_and_disguised_insults(spark):
     assert len(got) == len(rows) and all(0 <= s <= 1 for s in got.values())
     assert sum(got[k] < 0.5 for k in range(60)) >= 58
     assert sum(got[1000 + k] >= 0.5 for k in range(60)) >= 55
-    assert all(got[k] < 0.5 for k in (2000, 2001, 2002, 2003))
+    assert got[2000] == got[2001] == 0 and got[2002] < 0.5 and got[2003] < 0.5
+    assert score_toxicity(spark.createDataFrame([], DOCS), model).count() == 0
 
 
 def test_toxicity_without_labels(spark):

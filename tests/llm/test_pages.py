@@ -33,6 +33,14 @@ PAGES |= {
     "lead apart": f'{HEAD}<div><ul>{MENU}</ul></div><div><h1>{ARTICLE[0]}</h1></div><div><p>{ARTICLE[1]}</p></div>'
                   f'<div><p>{ARTICLE[2]}<p>The second{SECOND}</div><div><a href=a>About</a> <a href=b>Contact</a></div>',
 }
+MISLEADING = ["has-sidebar", "comments-open", "no-ads", "social-history", "widget", "page search"]
+PAGES |= {f"wrapped in {name}": f'{HEAD}<div class="{name}"><nav><ul>{MENU}</ul></nav><div>{BODY}</div><div class="sidebar-left"><p>Read also '
+                                f'this, and that.</p></div><div id="readerComments">{COMMENTS}</div></div>' for name in MISLEADING[:4]}
+PAGES |= {f"around an article: {name}": f'{HEAD}<div class="{name}"><article>{BODY}</article></div>' for name in MISLEADING}
+PAGES |= {
+    "form around all": f'{HEAD}<form action="/"><ul>{MENU}</ul><div>{BODY}</div><input name=state></form>',
+    "comments by heading": f'{HEAD}<div>{BODY}<h3>2 Comments</h3>{COMMENTS}</div>',
+}
 
 
 @pytest.mark.parametrize("name", PAGES)
