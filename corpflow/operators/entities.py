@@ -66,20 +66,20 @@ def blank_count(columns: Sequence[str]) -> Column:
     return sum((is_blank(c).cast("int") for c in columns), F.lit(0))
 
 
-def survive_complete(df: DataFrame, key: str, columns: Sequence[str], tie_order: Sequence[tuple[str, bool]],
+def survive_complete(df: DataFrame, key: str | Sequence[str], columns: Sequence[str], tie_order: Sequence[tuple[str, bool]],
                      clean: bool = True) -> DataFrame:
-    """The record of each ``key`` with the fewest blank ``columns``.
+    """The record of each ``key`` (a column or several) with the fewest blank ``columns``.
 
     Ties follow ``tie_order`` (column, descending), then every other column.
     With ``clean`` the text columns of the result are trimmed and
     placeholders become NULL; ordering uses the cleaned values.
     """
-    cleaned = df
+    cleaned, keys = df, [key] if isinstance(key, str) else list(key)
     if clean:
-        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != key]
+        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name not in keys]
         cleaned = df.select(*[null_if_placeholder(c).alias(c) if c in text else F.col(c) for c in df.columns])
     scored = cleaned.withColumn("_blanks", blank_count(columns))
-    best = first_by_order(scored, [key], [("_blanks", False), *tie_order])
+    best = first_by_order(scored, keys, [("_blanks", False), *tie_order])
     return best.drop("_blanks")
 
 

@@ -137,17 +137,19 @@ def ratio_z(num: Column, den: Column) -> Column:
     return (F.coalesce(num, F.lit(0.0)) / d).cast("double")
 
 
-def dispersion(df: DataFrame, date_col: str, value: Column, stat: str = "variance") -> DataFrame:
+def dispersion(df: DataFrame, date_col: str, value: Column, stat: str = "variance",
+               total: Callable[[Column], Column] = F.sum) -> DataFrame:
     """Monthly dispersion per company over active months.
 
-    Monthly totals are summed per (company, calendar month); months whose
+    Values are totalled per (company, calendar month), summed unless ``total``
+    is another aggregate, such as a count of distinct ones; months whose
     values are all NULL are left out. The result is ``var_pop / mean`` of the
     monthly totals (``stddev_pop / mean`` with ``stat='stddev'``); NULL with
     no active month or a zero mean.
     """
     monthly = (
         df.groupBy("corp_code", F.trunc(date_col, "month").alias("month"))
-        .agg(F.sum(value).alias("total"))
+        .agg(total(value).alias("total"))
         .where(F.col("total").isNotNull())
     )
     spread = F.var_pop("total") if stat == "variance" else F.stddev_pop("total")

@@ -35,6 +35,27 @@ def classify_multi(text: str | Column, rules: Sequence[tuple[str, str]]) -> Colu
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
 
 
+def keyword_hits(df: DataFrame, key: str, text: str, rules: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
+    """Every rule whose last field, a literal keyword, occurs in ``text``: distinct (``key``, ``names`` of the other fields).
+
+    Each text is cut once into the windows that begin at each of its places,
+    and their first characters are looked up in the rules, so the work grows
+    with the text and not with the number of rules. The rules are small
+    parameter data and are broadcast. Case matters; a NULL text has no hits.
+    """
+    if not rules or any(not rule[-1] for rule in rules):
+        raise ValueError("rules are needed, and none may have an empty keyword")
+    shortest, longest = (how(len(rule[-1]) for rule in rules) for how in (min, max))
+    table = df.sparkSession.createDataFrame([(rule[-1][:shortest], *rule) for rule in rules],
+                                            ", ".join(f"{name} string" for name in ("_start", *names, "_keyword")))
+    # Windows that begin further on are shorter than any keyword.
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - shortest + 1, F.lit(1)))
+    windows = F.array_distinct(F.transform(starts, lambda at: F.substring(F.col(text), at, F.lit(longest))))
+    cut = df.where(F.col(text).isNotNull()).select(key, F.explode(windows).alias("_window"))
+    found = cut.withColumn("_start", F.substring("_window", 1, shortest)).join(F.broadcast(table), "_start")
+    return found.where(F.col("_window").startswith(F.col("_keyword"))).select(key, *names).distinct()
+
+
 @dataclass(frozen=True)
 class TagRule:
     """A taxonomy rule: ``path`` from parent to leaf; it matches when every ``all_terms`` term or any

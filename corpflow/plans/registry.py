@@ -54,6 +54,12 @@ def registry_survivors(inputs: Inputs, dt: str | None = None) -> DataFrame:
     return survive_complete(rows, "corp_code", VERTEX_COLUMNS, SURVIVOR_TIES)
 
 
+def survivor_series(inputs: Inputs, as_of: _dt.date) -> DataFrame:
+    """The surviving record of every company in every snapshot dated up to ``as_of``."""
+    rows = inputs.table("corp_registry").where(F.col("dt") <= F.lit(f"{as_of:%Y%m%d}"))
+    return survive_complete(rows, ["corp_code", "dt"], VERTEX_COLUMNS, SURVIVOR_TIES)
+
+
 def company_vertex_frame(inputs: Inputs, dt: str | None = None) -> DataFrame:
     survivors = registry_survivors(inputs, dt)
     return survivors.select(md5_id("company", "corp_code").alias("vertex_id"), "corp_code", *VERTEX_COLUMNS)

@@ -187,17 +187,16 @@ def entreport_no_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_indicators(spark, data_dir, [entreport_no_income_spec()])
 
 
-def special_export_ratio_spec() -> IndicatorSpec:
-    export = F.col("direction") == "E"
-    zone = export & (F.col("custom_trade_mode_code").endswith("33") | F.col("custom_trade_mode_code").endswith("34"))
+def special_export_ratio_spec(name: str = "special_export_ratio", direction: str = "E") -> IndicatorSpec:
+    own = F.col("direction") == direction
+    zone = own & (F.col("custom_trade_mode_code").endswith("33") | F.col("custom_trade_mode_code").endswith("34"))
     return IndicatorSpec(
-        "special_export_ratio",
+        name,
         measures=[
-            Measure("customs_lines", "special_export_ratio__num", sum_where(zone, "deal_amt_usd")),
-            Measure("customs_lines", "special_export_ratio__den", sum_where(export, "deal_amt_usd")),
+            Measure("customs_lines", f"{name}__num", sum_where(zone, "deal_amt_usd")),
+            Measure("customs_lines", f"{name}__den", sum_where(own, "deal_amt_usd")),
         ],
-        outputs=[("special_export_ratio",
-                  ratio_z(F.col("special_export_ratio__num"), F.col("special_export_ratio__den")))],
+        outputs=[(name, ratio_z(F.col(f"{name}__num"), F.col(f"{name}__den")))],
     )
 
 
@@ -206,12 +205,12 @@ def special_export_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_indicators(spark, data_dir, [special_export_ratio_spec()])
 
 
-def export_goods_ct_spec() -> IndicatorSpec:
-    classes = F.count_distinct(F.when(F.col("direction") == "E", F.substring("merch_code", 1, 2)))
+def export_goods_ct_spec(name: str = "export_goods_ct", direction: str = "E") -> IndicatorSpec:
+    classes = F.count_distinct(F.when(F.col("direction") == direction, F.substring("merch_code", 1, 2)))
     return IndicatorSpec(
-        "export_goods_ct",
-        measures=[Measure("customs_lines", "export_goods_ct__n", classes)],
-        outputs=[("export_goods_ct", F.coalesce(F.col("export_goods_ct__n"), F.lit(0)).cast("long"))],
+        name,
+        measures=[Measure("customs_lines", f"{name}__n", classes)],
+        outputs=[(name, F.coalesce(F.col(f"{name}__n"), F.lit(0)).cast("long"))],
     )
 
 
@@ -612,18 +611,17 @@ def top_buyer_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return run_indicators(spark, data_dir, [spec])
 
 
-def export_higher_decleared_spec(factor: float = 3.0) -> IndicatorSpec:
+def export_higher_decleared_spec(factor: float = 3.0, name: str = "export_higher_decleared", direction: str = "E") -> IndicatorSpec:
     def frame(inputs: Inputs) -> DataFrame:
         lines = inputs.window("customs_lines").where(
-            (F.col("direction") == "E") & (F.col("qty") > 0) & F.col("deal_amt_usd").isNotNull()).select(
+            (F.col("direction") == direction) & (F.col("qty") > 0) & F.col("deal_amt_usd").isNotNull()).select(
             "corp_code", "merch_code", "g_unit", (F.col("deal_amt_usd") / F.col("qty")).alias("unit_value"))
         peer = lines.groupBy("merch_code", "g_unit").agg(F.avg("unit_value").alias("peer_mean"))
         own = lines.groupBy("corp_code", "merch_code", "g_unit").agg(F.avg("unit_value").alias("own_mean"))
         hits = own.join(peer, ["merch_code", "g_unit"]).where(F.col("own_mean") > factor * F.col("peer_mean"))
-        return _flag_frame(hits, "export_higher_decleared__f")
+        return _flag_frame(hits, f"{name}__f")
 
-    return IndicatorSpec("export_higher_decleared", frame=frame, outputs=[
-        ("export_higher_decleared", F.coalesce(F.col("export_higher_decleared__f"), F.lit(0)))])
+    return IndicatorSpec(name, frame=frame, outputs=[(name, F.coalesce(F.col(f"{name}__f"), F.lit(0)))])
 
 
 def export_higher_decleared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,15 @@ SCHEMAS: dict[str, str] = {
         "report_id long, registry_id string, report_date date, revenue double, net_profit double, "
         "total_assets double, rd_expense double, employees long"
     ),
+    "ip_rights": (
+        "right_id long, registry_id string, owner_names string, right_type string, right_code string, title string, "
+        "pub_date date"
+    ),
+    "public_notices": (
+        "notice_id long, registry_id string, company_name string, notice_type string, partner_name string, "
+        "deal_type string, exchange string, amount_text string, notice_date date"
+    ),
+    "park_members": "member_id long, registry_id string, park_name string, tag string",
 }
 
 # Business-date column of each dated fact table; its maximum ends trailing windows.

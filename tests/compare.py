@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "corp_registry", "fx_payments", "fx_receipts", "customs_lines", "rebate_rates", "acct_ledger", "guarantees",
-    "party_relations", "adverse_records", "news_items", "job_posts", "fin_reports",
+    "party_relations", "adverse_records", "news_items", "job_posts", "fin_reports", "ip_rights", "public_notices", "park_members",
 )
 
 
