@@ -3,7 +3,7 @@
 ``party_relations`` holds, for each root company, the edges around it up to
 degree 2; each end carries a key, a name, a degree and a person flag. The
 operators below turn edges into per-end rows and bounded joins; none of them
-walks the graph iteratively, and none builds all pairs within a group.
+builds all pairs within a group, and only ``linked_groups`` takes several turns.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpflow.functions.clean import strip_ws
+from corpflow.session import cut_lineage
 
 
 def party_ends(relations: DataFrame) -> DataFrame:
@@ -99,16 +100,60 @@ def ownership_flags(paths: DataFrame, final_share: float = 0.25, controller_shar
         F.when(F.coalesce(F.col("_n"), F.lit(0)) > 1, 1).otherwise(0).alias("has_investments"))
 
 
-def person_affiliations(relations: DataFrame, positions: tuple[str, ...] = ("法定代表人", "董事", "监事", "高管")) -> DataFrame:
-    """Other companies where a company's key people hold a post or an investment (two hops).
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """Groups of keys that are linked directly or through others: (``node``, ``root``), the root being the greatest key.
 
-    Returns (company_key, person_key, other_key, other_name, position).
+    ``pairs`` has two key columns; keys that occur in no pair are left out.
+    Each turn a key takes the greatest root among its neighbours, and then that
+    root's own, so chains shorten quickly. Every turn is checkpointed.
     """
-    edges = relations.where(F.col("source_isperson") == 1).select(
-        F.col("source_key").alias("person_key"), F.col("destination_key").alias("company_key"),
-        F.col("destination_name").alias("company_name"), "position").distinct()
-    key_people = edges.where(F.col("position").isin(list(positions))).select("company_key", "person_key").distinct()
-    other = edges.select("person_key", F.col("company_key").alias("other_key"),
-                         F.col("company_name").alias("other_name"), "position")
-    pairs = key_people.join(other, "person_key").where(F.col("other_key") != F.col("company_key"))
-    return pairs.select("company_key", "person_key", "other_key", "other_name", "position")
+    pairs = pairs.toDF("a", "b").where("a <> b")
+    links = cut_lineage(pairs.union(pairs.select("b", "a")).distinct())
+    roots = cut_lineage(links.groupBy(F.col("a").alias("node")).agg(F.greatest(F.max("b"), F.col("a")).alias("root")))
+    while True:
+        near = links.join(roots, links["b"] == roots["node"]).groupBy(F.col("a").alias("node")).agg(F.max("root").alias("near"))
+        taken = roots.join(near, "node").select("node", "root", F.greatest("root", "near").alias("taken"))
+        further = roots.select(F.col("node").alias("taken"), F.col("root").alias("further"))
+        moved = cut_lineage(taken.join(further, "taken").select("node", "root", F.greatest("taken", "further").alias("new")))
+        roots = moved.select("node", F.col("new").alias("root"))
+        if moved.where("new <> root").limit(1).count() == 0:
+            return roots
+
+
+def person_ids(posts: DataFrame) -> DataFrame:
+    """One id for each person whose name a company lists under several keys: (``person_key``, ``person_id``).
+
+    ``posts`` has ``company_key``, ``person_key`` and ``name``. Keys with the
+    same name at one company belong together, and so do those that are linked
+    through other keys; the id is the greatest of them. Each key is linked to
+    the greatest of its name there, never to all others.
+    """
+    named = posts.where("name IS NOT NULL").select("company_key", "name", "person_key").distinct()
+    greatest = named.groupBy("company_key", "name").agg(F.max("person_key").alias("greatest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = linked_groups(named.join(greatest, ["company_key", "name"]).select("person_key", "greatest"))
+    return posts.select("person_key").distinct().join(groups.withColumnRenamed("node", "person_key"), "person_key", "left").select(
+        "person_key", F.coalesce("root", "person_key").alias("person_id"))
+
+
+def person_affiliations(ties: DataFrame) -> DataFrame:
+    """What each company's people do elsewhere, one row per company and person.
+
+    ``ties`` has ``person_id``, ``company_key``, ``post`` and ``investment``
+    (0/1) and ``degree``, which ranks the posts. Returns ``n_posts`` and
+    ``n_investments`` in other companies, and ``nearest_post``: the other
+    company with the post of least degree, then of least key. A person's
+    companies are totalled once, less the one at hand, and of the nearest posts
+    two are kept, so no pairs of companies are built.
+    """
+    near = F.min(F.when(F.col("post") == 1, F.col("degree"))).alias("degree")
+    own = cut_lineage(ties.groupBy("person_id", "company_key").agg(F.max("post").alias("post"), F.max("investment").alias("investment"), near))
+    posts = own.where("post = 1").select("person_id", F.struct("degree", "company_key").alias("at"))
+    first = posts.groupBy("person_id").agg(F.min("at").alias("first"))
+    second = posts.join(first, "person_id").where("at.company_key <> first.company_key").groupBy("person_id").agg(F.min("at").alias("second"))
+    totals = own.groupBy("person_id").agg(F.sum("post").alias("posts"), F.sum("investment").alias("investments"))
+    rows = own.join(totals.join(first, "person_id", "left").join(second, "person_id", "left"), "person_id")
+    is_first = F.coalesce(F.col("first.company_key") == F.col("company_key"), F.lit(False))
+    return rows.select(
+        "company_key", "person_id", (F.col("posts") - F.col("post")).cast("long").alias("n_posts"),
+        (F.col("investments") - F.col("investment")).cast("long").alias("n_investments"),
+        F.when(is_first, F.col("second.company_key")).otherwise(F.col("first.company_key")).alias("nearest_post"))

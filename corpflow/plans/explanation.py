@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpflow.functions.clean import null_if_placeholder
 from corpflow.operators.scoring import quartile_points_many
 from corpflow.operators.snapshots import value_changes
-from corpflow.plans.inputs import RUN_DATE, RUN_SNAPSHOT, Inputs, add_months
+from corpflow.plans.inputs import RUN_DATE, Inputs, add_months
 from corpflow.plans.registry import master_frame, survivor_series
 
 SHARED = {"shared_phone": "contact_phone", "shared_email": "email", "shared_address": "address"}

@@ -13,9 +13,10 @@ exist, as each docstring says.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+import os
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.functions.clean import clean_phone, headcount, null_if_placeholder
@@ -28,7 +29,8 @@ from corpflow.plans.inputs import PREVIOUS_SNAPSHOT, RUN_DATE, RUN_SNAPSHOT, Inp
 from corpflow.plans.registry import master_frame, registry_survivors
 from corpflow.plans.scorecards import companies_by_registry, latest_reports
 from corpflow.plans.reports import month_spine
-from corpflow.session import cut_lineage
+from corpflow.session import cut_lineage, output_root
+from corpflow.sources.files import replace_partition
 
 # Education levels counted as graduates.
 GRADUATE_LEVELS = ("本科", "硕士", "博士")
@@ -264,26 +266,31 @@ def risk_scorecard(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DAT
                    floor: float = 7.0) -> DataFrame:
     """Risk scorecard: count features earn quartile points (0 stays 0), rules add points for inactivity,
     no valid phone and an age under one year, and the point total is stretched at its 70th and 90th
-    percentiles onto floor-60, 60-80 and 80-99. Class: ``high`` from 80, ``medium`` from 60, else ``low``."""
+    percentiles onto floor-60, 60-80 and 80-99. Class: ``high`` from 80, ``medium`` from 60, else ``low``.
+
+    The explanation table (``scorecard_explanation``) is published next to it, as partition ``as_of`` of
+    ``risk_scorecard/explanation`` under the output root."""
     features = cut_lineage(risk_features(Inputs(spark, data_dir), as_of))
     count_cols = [c for c in features.columns if c.startswith("n_")]
-    scored = quartile_points_many(features, count_cols, top)
-    rules = F.col("inactive") * top + F.col("no_valid_phone") * (top / 2) + F.when(F.col("age_years") < 1, top / 2).otherwise(0.0)
-    total = sum((F.col(f"p_{c}") for c in count_cols), F.lit(0.0)) + rules
+    rules = {"inactive": F.col("inactive") * top, "no_valid_phone": F.col("no_valid_phone") * (top / 2),
+             "age_years": F.when(F.col("age_years") < 1, top / 2).otherwise(0.0)}
+    scored = quartile_points_many(features, count_cols, top).withColumns({f"p_{name}": points for name, points in rules.items()})
+    total = sum((F.col(f"p_{c}") for c in (*count_cols, *rules)), F.lit(0.0))
     scored = scored.withColumn("risk_points", total.cast("double"))
     stretched = percentile_stretch(scored, "risk_points", floor, out="risk_score")
     klass = (F.when(F.col("risk_score") >= 80, F.lit("high")).when(F.col("risk_score") >= 60, F.lit("medium"))
              .otherwise(F.lit("low")))
-    return stretched.select(*features.columns, "risk_points", "risk_score", klass.alias("risk_class"))
+    card = cut_lineage(stretched.withColumn("risk_class", klass))
+    path = os.path.join(output_root(spark), "risk_scorecard", "explanation")
+    replace_partition(scorecard_explanation(card, [*count_cols, *rules]), path, "as_of", as_of)
+    return card.select(*features.columns, "risk_points", "risk_score", "risk_class")
 
 
-def risk_explanation(scorecard: DataFrame) -> DataFrame:
-    """Long explanation table (corp_code, indicator, raw, risk_score, risk_class) of a risk scorecard."""
-    indicators = [c for c in scorecard.columns if c.startswith("n_") or c in ("age_years", "reg_capital", "inactive",
-                                                                             "no_valid_phone")]
-    stacked = scorecard.select("corp_code", "risk_score", "risk_class", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("indicator"), F.col(c).cast("double").alias("raw")) for c in indicators])).alias("e"))
-    return stacked.select("corp_code", "e.indicator", "e.raw", "risk_score", "risk_class")
+def scorecard_explanation(scorecard: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """One row per company and indicator of a scorecard: its ``raw`` value and the ``points`` it adds to the total."""
+    return scorecard.select("corp_code", "risk_score", "risk_class", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("indicator"), F.col(c).cast("double").alias("raw"), F.col(f"p_{c}").cast("double").alias("points"))
+        for c in indicators])).alias("e")).select("corp_code", "e.*", "risk_score", "risk_class")
 
 
 # ---------------------------------------------------------------------------

@@ -23,7 +23,11 @@ from corpflow.operators.snapshots import (
     change_log,
     snapshot_as_of,
     snapshot_before,
+    snapshot_counts,
     snapshot_diff,
+    snapshot_latest,
+    snapshot_month_first,
+    snapshot_nonempty,
 )
 from corpflow.plans.inputs import PREVIOUS_SNAPSHOT, RUN_DATE, RUN_SNAPSHOT, Inputs
 from corpflow.session import output_root
@@ -118,6 +122,27 @@ def registry_snapshot_select(spark: SparkSession, data_dir: str, month: str = "2
         "corp_code", "dt", "registry_id", "company_name", "status", "contact_phone", "updated_at")
 
 
+def snapshot_rules(spark: SparkSession, data_dir: str, min_rows: int = 100, before: str = RUN_SNAPSHOT,
+                   month: str = "202402") -> DataFrame:
+    """The registry snapshot that each rule picks, NULL where it finds none.
+
+    ``latest``; ``nonempty``: the latest with ``min_rows`` rows; ``before``: the
+    latest earlier than that date; ``month_first``: the first of ``month``, or
+    the latest if the month has none.
+    """
+    counts = snapshot_counts(read_table(spark, data_dir, "corp_registry"))
+    rules = {"latest": lambda: snapshot_latest(counts), "nonempty": lambda: snapshot_nonempty(counts, min_rows),
+             "before": lambda: snapshot_before(counts, before), "month_first": lambda: snapshot_month_first(counts, month)}
+
+    def pick(rule) -> str | None:
+        try:
+            return rule()
+        except NoSnapshotError:
+            return None
+
+    return spark.createDataFrame([(name, pick(rule)) for name, rule in rules.items()], "rule string, dt string")
+
+
 def registry_changes(inputs: Inputs, new_dt: str, old_dt: str | None, change_date: _dt.date) -> DataFrame:
     old = registry_survivors(inputs, old_dt) if old_dt else None
     new = registry_survivors(inputs, new_dt)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from corpflow.functions.clean import headcount, is_blank, strip_ws
 from corpflow.functions.text import education_label, salary_bounds
 from corpflow.operators.ranking import running_total
-from corpflow.operators.relational import cumulative_at
 from corpflow.operators.summaries import category_shares as category_shares_op
 from corpflow.operators.summaries import count_map, hierarchy_totals as hierarchy_totals_op, nested_count_map, sum_map
 from corpflow.plans.inputs import RUN_DATE, RUN_SNAPSHOT, Inputs, add_months
@@ -198,28 +197,3 @@ def monthly_history_table(spark: SparkSession, data_dir: str, history_dir: str,
         if current.limit(1).count() == 0:
             raise EmptyPeriodError(f"no new companies in {month:%Y-%m}")
     return append_period(current.select("month", "province_code", "n_new"), history_dir, "month")
-
-
-# News event types followed by the exit-trend report.
-EXIT_EVENT_TYPES = ("financing", "listing", "merger")
-
-
-def exit_trends(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE, years: int = 5,
-                dt: str = RUN_SNAPSHOT) -> DataFrame:
-    """Cumulative financing, listing and merger events per industry at each of the last ``years`` year ends.
-
-    Events are news items of those types whose trimmed subject is a company of snapshot ``dt``; the
-    industry is that company's. One row per (industry, event type, year end) with the distinct companies
-    and events published on or before it.
-    """
-    inputs = Inputs(spark, data_dir)
-    names = registry_survivors(inputs, dt).select(F.col("company_name").alias("subject"), "corp_code", "industry_code")
-    names = names.groupBy("subject").agg(F.min(F.struct("corp_code", "industry_code")).alias("_c")).select(
-        "subject", F.col("_c.corp_code").alias("corp_code"), F.col("_c.industry_code").alias("industry_code"))
-    events = inputs.table("news_items").where(F.col("event_type").isin(list(EXIT_EVENT_TYPES))).select(
-        "news_id", "event_type", F.to_date("pub_time").alias("day"), strip_ws("subject_name").alias("subject"))
-    matched = events.join(names, "subject").withColumn("one", F.lit(1))
-    cutoffs = [_dt.date(as_of.year - k, 12, 31) for k in range(years, 0, -1)]
-    totals = cumulative_at(matched, ["industry_code", "event_type"], "corp_code", "day", "one", cutoffs)
-    return totals.select("industry_code", "event_type", F.col("cutoff").alias("year_end"),
-                         F.col("n_entities").alias("n_companies"), F.col("amount").cast("long").alias("n_events"))

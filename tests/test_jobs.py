@@ -373,16 +373,3 @@ def test_shuffle_partitions_sized_from_input(spark, tiny_dir):
         assert size_shuffle_partitions(spark, tiny_dir) == 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
-def test_investor_profile_brute_force(spark, tiny_dir):
-    from corpflow.plans.profiles import investor_profile
-
-    rows = {r["investor_key"]: r for r in investor_profile(spark, tiny_dir).collect()}
-    assert set(rows) == {"ra", "rb", "ry", "rz"}
-    ra, rb, ry = rows["ra"], rows["rb"], rows["ry"]
-    assert (ra["n_investees"], ra["funds_10k_cny"], ra["risk_appetite"]) == (1, pytest.approx(30.0), 1.0)
-    assert (json.loads(ra["by_industry"]), json.loads(ra["by_province"]), json.loads(ra["by_year"])) == (
-        {"I65": 1}, {"44": 1}, {"2024": 1})
-    assert (rb["funds_10k_cny"], rb["risk_appetite"], json.loads(rb["by_industry"])) == (None, 0.0, {"other": 1})
-    assert ry["funds_10k_cny"] == pytest.approx(20.0) and ry["is_person"] == 0

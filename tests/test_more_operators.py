@@ -144,12 +144,11 @@ def test_graph_operators(spark):
                                   "company string, holder string, stake double, is_ultimate int, is_controller int")
     flags = {(r["company"], r["holder"]): tuple(r)[3:] for r in ownership_flags(paths).collect()}
     assert flags == {("c1", "h1"): (1, 0, 1, 1), ("c1", "h2"): (0, 1, 0, 0), ("c2", "h1"): (0, 0, 1, 1)}
-    rel = spark.createDataFrame([("p", "张三", "c1", "甲", 1, "董事"), ("p", "张三", "c2", "乙", 1, "股东"),
-                                 ("q", "李四", "c2", "乙", 1, "股东")],
-                                "source_key string, source_name string, destination_key string, destination_name string, "
-                                "source_isperson int, position string")
-    aff = sorted(tuple(r) for r in person_affiliations(rel).collect())
-    assert aff == [("c1", "p", "c2", "乙", "股东")]
+    ties = spark.createDataFrame([("p", "c1", 1, 0, 1), ("p", "c2", 0, 1, 1), ("q", "c2", 0, 1, 1)],
+                                 "person_id string, company_key string, post int, investment int, degree int")
+    aff = sorted(tuple(r) for r in person_affiliations(ties).collect())
+    assert aff == [("c1", "p", 0, 1, None), ("c2", "p", 1, 0, "c1"), ("c2", "q", 0, 0, None)]
+
 
 
 def test_scoring_helpers(spark):
