@@ -8,7 +8,8 @@ lower-cased; a null text counts as empty.
 
 The filter has a fixed greatest size. A corpus with more digests than one
 filter can hold apart is handled in slices of the digest space, one filter
-each, so memory stays the same and the share of rows that shuffle stays small.
+each, so the share of rows that shuffle stays small. A worker asks all of them:
+it needs 128 MB for every 33 million documents.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from corpflow.llm import bloom
 from corpflow.llm.staging import staged
 from corpflow.llm.words import forget
 
+LARGEST = 1_000
+
 
 def _digests(texts: pa.Array) -> list[bytes]:
     return [hashlib.sha256((text or b"").lower()).digest() for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -71,6 +74,17 @@ def _ask(filters: list, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Joins each row to its group's one row. The largest groups, of which there are at most ``LARGEST``, are broadcast,
+    so the rows of a text that much of the corpus shares stay where they are."""
+    groups = staged(groups)
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    large = F.col("group_size") > total / LARGEST
+    found = rows.join(F.broadcast(groups.where(large)), "digest", "left")
+    others = found.where("group_size IS NULL").select(*rows.columns).join(groups.where(~large), "digest")
+    return found.where("group_size IS NOT NULL").unionByName(others)
+
+
 def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                 most_cells: int = bloom.MOST_CELLS) -> DataFrame:
     """For every document which one of its equals stays.
@@ -94,7 +108,7 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     rows = asked.where("maybe").drop("maybe", "key")
     groups = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("stays"),
                                         F.count(F.lit(1)).alias("group_size"))
-    compared = rows.join(groups, "digest").select(
+    compared = _with_groups(rows, groups).select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
     return alone.unionByName(compared)

@@ -31,6 +31,7 @@ from corpflow.llm.words import forget, mix, per_text, series_batches, small_batc
 ROWS = 2
 MISSED = 5e-4
 BLOCK = 2_000_000
+BATCH_BYTES = 1 << 20
 
 _U64 = np.uint64
 
@@ -74,7 +75,7 @@ def _sketch(size: int, bands: int) -> callable:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             values, bounds = shingle_sets(batch.column("text"), size)
             keys = np.zeros((batch.num_rows, 2 * bands), np.uint64)
             for band, rows in enumerate(factors):
@@ -91,7 +92,7 @@ def _full_sets(size: int, wanted) -> callable:
     """The full sets of candidates, each once a task."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             values, bounds = shingle_sets(batch.column("text"), size)
             nodes = _nodes(values, bounds)
             asked = np.flatnonzero(bloom.seen(wanted.value, nodes) & (np.diff(bounds) > 0))
@@ -199,7 +200,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
 
     @F.pandas_udf("long")
     def node(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([_nodes(*shingle_sets(b.column("text"), size)) for b in series_batches(texts)]))
+        return pd.Series(np.concatenate([_nodes(*shingle_sets(b.column("text"), size)) for b in series_batches(texts, BATCH_BYTES)]))
 
     rows = docs.select(F.struct("*").alias("doc"), node(F.col("text").cast("string")).alias("own"))
     kept = rows.join(stays, F.col("doc.doc_id").cast("long").eqNullSafe(stays["doc_id"]) & (F.col("own") == stays["node"]))

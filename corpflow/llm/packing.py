@@ -25,8 +25,8 @@ from corpflow.llm.staging import staged
 from corpflow.llm.tokens import WordIds
 from corpflow.llm.words import Words, forget, joined, kept, small_batches, split_words
 
-WORDS_KEPT = 600_000
-BATCH_BYTES = 2 << 20
+WORDS_KEPT = 400_000
+BATCH_BYTES = 1 << 20
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 

@@ -42,6 +42,7 @@ KINDS = 40
 EDGE = KINDS - 1
 EVIDENCE = ("worst", "suspects", "size")
 NO_WORDS = -9.0
+BATCH_BYTES = 1 << 20
 
 # Letters are 1 to 26; other scripts share twelve kinds; zero is skipped.
 _KIND = np.zeros(256, np.int64)
@@ -171,7 +172,7 @@ def _evidence(weights: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each document, lower-cased."""
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH_BYTES):
         words = joined_words(batch.column("text"))
         if len(words.starts):
             owner = np.repeat(np.arange(batch.num_rows), words.counts)
@@ -249,7 +250,7 @@ def text_evidence(docs: DataFrame, weights: np.ndarray, more: str = "") -> DataF
     extra = [more.split()[0]] if more else []
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             found = _evidence(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("doc_id", *extra)}
                                              | {name: pa.array(values) for name, values in found.items()})
@@ -265,7 +266,7 @@ def text_toxicity(spark: SparkSession, model: ToxicityModel) -> callable:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         chances = []
-        for batch in series_batches(texts):
+        for batch in series_batches(texts, BATCH_BYTES):
             found = _evidence(shared.value, batch.column("text"))
             total = sum((found[name] * k for name, k in zip(EVIDENCE, model.line, strict=False)), model.line[-1])
             chances.append(np.where(found["size"] > 0, 1 / (1 + np.exp(-total)), 0))

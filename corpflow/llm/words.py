@@ -41,8 +41,9 @@ def kept(key: str, make: Callable[[], object]) -> object:
 
 
 def forget() -> None:
-    """Frees what an earlier stage of the job left in this worker."""
+    """Frees what an earlier stage of the job left in this worker, and gives unused memory back."""
     _KEPT.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -71,10 +72,10 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = BA
             start = stop
 
 
-def series_batches(texts: pd.Series) -> Iterator[pa.RecordBatch]:
+def series_batches(texts: pd.Series, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The texts of a pandas column in small batches; there is at least one, which may be empty."""
     batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.large_string())], ["text"])
-    yield from small_batches([batch], "text") if len(texts) else [batch]
+    yield from small_batches([batch], "text", most) if len(texts) else [batch]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
