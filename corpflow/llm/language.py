@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import fold
-from corpflow.llm.words import kept, per_text, series_batches, small_batches, split_words
+from corpflow.llm.words import forget, kept, per_text, series_batches, small_batches, split_words
 
 DOCS_OF_A_LANGUAGE = 2_000
 PATTERNS = 150_000
 LONGEST_GRAM = 5
-WORDS_KEPT = 200_000
+WORDS_KEPT = 100_000
+BATCH_BYTES = 1 << 20
 SURE_WORDS = 50
 UNKNOWN = "und"
 
@@ -54,8 +55,9 @@ def _letters(form: bytes) -> list[str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     counts: dict[int, Counter] = {}
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH_BYTES):
         words = split_words(batch.column("text"))
         if not len(words.starts):
             continue
@@ -188,7 +190,7 @@ def text_language(spark: SparkSession, model: LanguageModel) -> callable:
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         votes = kept(key, lambda: _Votes(shared.value))
-        found = [_predict(batch.column("text"), votes) for batch in series_batches(texts)]
+        found = [_predict(batch.column("text"), votes) for batch in series_batches(texts, BATCH_BYTES)]
         return pd.DataFrame({"lang": np.concatenate([lang for lang, _ in found]), "score": np.concatenate([s for _, s in found])})
     return predict
 
