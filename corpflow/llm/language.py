@@ -15,13 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import fold
-from corpflow.llm.words import forget, kept, per_text, series_batches, small_batches, split_words
+from corpflow.llm.words import forget, kept, per_text, column_batches, small_batches, split_words
 
 DOCS_OF_A_LANGUAGE = 2_000
 PATTERNS = 150_000
@@ -187,11 +186,12 @@ def text_language(spark: SparkSession, model: LanguageModel) -> callable:
     """
     shared, key = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
         votes = kept(key, lambda: _Votes(shared.value))
-        found = [_predict(batch.column("text"), votes) for batch in series_batches(texts, BATCH_BYTES)]
-        return pd.DataFrame({"lang": np.concatenate([lang for lang, _ in found]), "score": np.concatenate([s for _, s in found])})
+        found = [_predict(batch.column("text"), votes) for batch in column_batches(texts, BATCH_BYTES)]
+        langs, scores = (np.concatenate(values) for values in zip(*found, strict=True))
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
     return predict
 
 

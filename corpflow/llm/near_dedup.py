@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from corpflow.llm import bloom
 from corpflow.llm.components import components
 from corpflow.llm.staging import staged
-from corpflow.llm.words import forget, mix, per_text, series_batches, small_batches, split_words
+from corpflow.llm.words import forget, mix, per_text, column_batches, small_batches, split_words
 
 ROWS = 2
 MISSED = 5e-4
@@ -200,7 +200,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
 
     @F.pandas_udf("long")
     def node(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([_nodes(*shingle_sets(b.column("text"), size)) for b in series_batches(texts, BATCH_BYTES)]))
+        return pd.Series(np.concatenate([_nodes(*shingle_sets(b.column("text"), size)) for b in column_batches(texts, BATCH_BYTES)]))
 
     rows = docs.select(F.struct("*").alias("doc"), node(F.col("text").cast("string")).alias("own"))
     kept = rows.join(stays, F.col("doc.doc_id").cast("long").eqNullSafe(stays["doc_id"]) & (F.col("own") == stays["node"]))

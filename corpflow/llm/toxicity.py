@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import about, fold
-from corpflow.llm.words import Words, per_text, series_batches, small_batches, split_words
+from corpflow.llm.words import Words, per_text, column_batches, small_batches, split_words
 
 TRAINING_DOCS = 20_000
 LANDMARKS = 300
@@ -263,14 +263,14 @@ def text_toxicity(spark: SparkSession, model: ToxicityModel) -> callable:
     """The score as a function of a text column, for use in filters."""
     shared = spark.sparkContext.broadcast(model.weights)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         chances = []
-        for batch in series_batches(texts, BATCH_BYTES):
+        for batch in column_batches(texts, BATCH_BYTES):
             found = _evidence(shared.value, batch.column("text"))
             total = sum((found[name] * k for name, k in zip(EVIDENCE, model.line, strict=False)), model.line[-1])
             chances.append(np.where(found["size"] > 0, 1 / (1 + np.exp(-total)), 0))
-        return pd.Series(np.concatenate(chances))
+        return pa.array(np.concatenate(chances), pa.float64())
     return score
 
 

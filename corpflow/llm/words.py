@@ -72,9 +72,10 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = BA
             start = stop
 
 
-def series_batches(texts: pd.Series, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The texts of a pandas column in small batches; there is at least one, which may be empty."""
-    batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.large_string())], ["text"])
+def column_batches(texts: pa.Array | pd.Series, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The texts of a column in small batches; there is at least one, which may be empty."""
+    texts = pa.Array.from_pandas(texts, type=pa.large_string()) if isinstance(texts, pd.Series) else texts
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
     yield from small_batches([batch], "text", most) if len(texts) else [batch]
 
 
