@@ -59,7 +59,7 @@ def _flag_frame(df: DataFrame, column: str) -> DataFrame:
     return df.select("corp_code").distinct().withColumn(column, F.lit(1))
 
 
-def _shared_with_other(keys: DataFrame, holders: DataFrame) -> DataFrame:
+def shared_with_other(keys: DataFrame, holders: DataFrame) -> DataFrame:
     """Companies of ``keys`` (corp_code, key) sharing a key with a holder other than themselves.
 
     ``holders`` is (key, holder). Per key only the number of distinct holders
@@ -468,7 +468,7 @@ def black_suspect_taxfraud_rel_spec() -> IndicatorSpec:
         holders = inputs.table("fx_receipts").join(listed, "corp_code", "left_semi").select(
             name_key("cp_payer_name").alias("key"), F.col("corp_code").alias("holder"))
         keys = inputs.window("fx_receipts").select("corp_code", name_key("cp_payer_name").alias("key"))
-        return _flag_frame(_shared_with_other(keys, holders), "black_suspect_taxfraud_rel__f")
+        return _flag_frame(shared_with_other(keys, holders), "black_suspect_taxfraud_rel__f")
 
     return IndicatorSpec("black_suspect_taxfraud_rel", frame=frame, outputs=[
         ("black_suspect_taxfraud_rel", F.coalesce(F.col("black_suspect_taxfraud_rel__f"), F.lit(0)))])
@@ -487,7 +487,7 @@ def suspect_illegal_rel_spec() -> IndicatorSpec:
         keys = keys.where(F.col("key").isNotNull() & (F.col("key") != "")).distinct()
         defendants = _listed_codes(inputs, "underground_banking")
         holders = keys.join(defendants, "corp_code", "left_semi").select("key", F.col("corp_code").alias("holder"))
-        return _flag_frame(_shared_with_other(keys, holders), "suspect_illegal_rel__f")
+        return _flag_frame(shared_with_other(keys, holders), "suspect_illegal_rel__f")
 
     return IndicatorSpec("suspect_illegal_rel", frame=frame, outputs=[
         ("suspect_illegal_rel", F.coalesce(F.col("suspect_illegal_rel__f"), F.lit(0)))])
@@ -752,7 +752,7 @@ def rel_only_entreport_spec() -> IndicatorSpec:
             F.col("key").isNotNull()).distinct()
         holders = phones.join(only.withColumnRenamed("linked", "corp_code"), "corp_code", "left_semi").select(
             "key", F.col("corp_code").alias("holder"))
-        by_phone = _shared_with_other(phones, holders)
+        by_phone = shared_with_other(phones, holders)
         return _flag_frame(by_relation.unionByName(by_phone), "rel_only_entreport__f")
 
     return IndicatorSpec("rel_only_entreport", frame=frame, outputs=[
