@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import fold
+from corpflow.llm.staging import limit_batches
 from corpflow.llm.words import forget, kept, per_text, column_batches, small_batches, split_words
 
 DOCS_OF_A_LANGUAGE = 2_000
@@ -184,6 +185,7 @@ def text_language(spark: SparkSession, model: LanguageModel) -> callable:
     don't all come out as certain. Ties go to the language first in the
     alphabet.
     """
+    limit_batches(spark)
     shared, key = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.arrow_udf("lang string, score double")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from corpflow.session import checkpoint_dir
 from corpflow.sources.files import stage_parquet
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def staged(df: DataFrame) -> DataFrame:
     """Writes ``df`` once and continues from the files.
@@ -29,3 +31,14 @@ def shared_file(spark: SparkSession, data: bytes) -> str:
     stream.close()
     spark.sparkContext.addFile(path.toString())
     return name
+
+
+def limit_batches(spark: SparkSession, most: int = 8 << 20) -> None:
+    """Lets Python workers get rows in batches of about ``most`` bytes, unless the session sets a size itself.
+
+    Spark and the worker each hold a whole batch, and with long texts the
+    usual size takes more memory than the work on them. Plans read the setting
+    when they run, so it stays for the session.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, f"{most}b")

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpflow.llm.sampling import about, fold
-from corpflow.llm.words import Words, per_text, column_batches, small_batches, split_words
+from corpflow.llm.staging import limit_batches
+from corpflow.llm.words import Words, forget, per_text, column_batches, small_batches, split_words
 
 TRAINING_DOCS = 20_000
 LANDMARKS = 300
@@ -172,6 +173,7 @@ def _evidence(weights: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each document, lower-cased."""
+    forget()
     for batch in small_batches(batches, "text", BATCH_BYTES):
         words = joined_words(batch.column("text"))
         if len(words.starts):
@@ -196,6 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = TRAINING_D
     Without a toxic or without a clean document nothing can be learned, and
     every text with words then scores as the share of toxic labels, or 0 without any.
     """
+    limit_batches(docs.sparkSession)
     known = about(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct(), most_docs)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").cache()
     spare = F.pmod(F.xxhash64("doc_id", F.lit("line")), F.lit(4)) == 0
@@ -261,6 +264,7 @@ def text_evidence(docs: DataFrame, weights: np.ndarray, more: str = "") -> DataF
 
 def text_toxicity(spark: SparkSession, model: ToxicityModel) -> callable:
     """The score as a function of a text column, for use in filters."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")
