@@ -163,6 +163,23 @@ def test_graph_refresh_change_log_replays(spark, tiny_dir, out_dir):
     assert any(r["table_name"] == "pays" and r["operator"] == 2 for r in log)
 
 
+def test_graph_refresh_first_run_compares_flows_in_one_pass(spark, tiny_dir):
+    """The one-pass changes are those between the two whole tables, and need no join of one with the other."""
+    from corpflow.operators.snapshots import snapshot_diff
+    from corpflow.plans.graphs import flow_changes, graph_tables
+    from corpflow.plans.inputs import Inputs
+
+    inputs = Inputs(spark, tiny_dir)
+    for days in (("20240229", "20240331"), ("20240331", "20240229")):
+        old, new = (graph_tables(inputs, day) for day in days)
+        for name, found in flow_changes(inputs, *days).items():
+            key, columns = new[name][1], sorted({*new[name][0].columns, "operator"})
+            frames = [side[name][0].where("kind = 'banks_at'") if name == "account_link" else side[name][0] for side in (old, new)]
+            want = snapshot_diff(*frames, key, [c for c in new[name][0].columns if c != key])
+            assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, want.select(columns).collect())), name
+            assert "FullOuter" not in found._jdf.queryExecution().toString(), name
+
+
 def test_ingest_dedupes_quarantines_and_reruns(spark, tiny_dir, out_dir):
     from corpflow.sources.ingest import ingest_fx_reports
 
