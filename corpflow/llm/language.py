@@ -27,7 +27,7 @@ DOCS_OF_A_LANGUAGE = 2_000
 PATTERNS = 150_000
 LONGEST_GRAM = 5
 WORDS_KEPT = 100_000
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 SURE_WORDS = 50
 UNKNOWN = "und"
 
@@ -115,35 +115,42 @@ def fit_languages(docs: DataFrame, most_docs: int = DOCS_OF_A_LANGUAGE) -> Langu
 class _Votes:
     """The votes of distinct words, each looked up once and remembered.
 
-    ``table`` begins with the model's own scores, so a form that is a known
-    word needs no row of its own. The last column counts words of letters.
+    Rows are numbered from the model's own scores on, so a form that is a
+    known word needs no row of its own, and the model is never copied:
+    ``table`` holds only what was added. The last column counts words of letters.
     """
 
     def __init__(self, model: LanguageModel):
-        self.model, own = model, len(model.scores)
-        self.table = np.zeros((own + WORDS_KEPT, len(model.languages) + 1))
-        self.table[:own, :-1], self.table[:own, -1] = model.scores, 1
+        self.model, self.own = model, len(model.scores)
+        self.table = np.zeros((WORDS_KEPT, len(model.languages) + 1))
         self._forget()
 
     def _forget(self) -> None:
-        self.used, self.forms, self.words = len(self.model.scores), {}, dict(self.model.words)
+        self.used, self.forms, self.words = 0, {}, {}
 
     def _add(self, votes: np.ndarray) -> int:
         if self.used == len(self.table):
             self.table = np.concatenate([self.table, np.zeros((WORDS_KEPT, self.table.shape[1]))])
         self.table[self.used] = votes
         self.used += 1
-        return self.used - 1
+        return self.own + self.used - 1
+
+    def _rows(self, rows: list[int]) -> np.ndarray:
+        at = np.array(rows, np.int64)
+        out, known = np.ones((len(at), self.table.shape[1])), at < self.own
+        out[known, :-1] = self.model.scores[at[known]]
+        out[~known] = self.table[at[~known] - self.own]
+        return out
 
     def _word(self, word: str) -> int:
         """The row of a word; one that isn't known takes the mean of its longest known n-grams."""
-        row = self.words.get(word)
+        row = self.model.words.get(word, self.words.get(word))
         if row is None:
             votes = np.zeros(self.table.shape[1])
             for size in range(LONGEST_GRAM, 0, -1):
                 rows = [self.model.grams[gram] for gram in _grams(word, size) if gram in self.model.grams]
                 if rows:
-                    votes = self.table[rows].sum(axis=0) / len(rows)
+                    votes[:-1] = self.model.scores[rows].sum(axis=0) / len(rows)
                     break
             votes[-1] = 1
             row = self.words[word] = self._add(votes)
@@ -151,14 +158,13 @@ class _Votes:
 
     def _form(self, form: bytes) -> int:
         rows = [self._word(word) for word in _letters(form)]
-        row = self.forms[form] = rows[0] if len(rows) == 1 else self._add(self.table[rows].sum(axis=0))
+        row = self.forms[form] = rows[0] if len(rows) == 1 else self._add(self._rows(rows).sum(axis=0))
         return row
 
     def __call__(self, forms: list[bytes]) -> np.ndarray:
-        if self.used > len(self.model.scores) + WORDS_KEPT:
+        if self.used > WORDS_KEPT:
             self._forget()
-        rows = [self.forms[form] if form in self.forms else self._form(form) for form in forms]
-        return self.table[rows]  # only now, as new words may have moved the table
+        return self._rows([self.forms[form] if form in self.forms else self._form(form) for form in forms])
 
 
 def _predict(texts: pa.Array, votes: _Votes) -> tuple[np.ndarray, np.ndarray]:

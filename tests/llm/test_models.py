@@ -51,6 +51,15 @@ def test_more_new_words_than_the_table_has_room_for(monkeypatch):
     assert language._Votes(model)([b"k" * n for n in range(1, 12)]).shape == (11, 2)
 
 
+def test_votes_do_not_copy_the_model(monkeypatch):
+    """Beside the model, a worker holds only what new words add; those take the mean of their longest known n-grams."""
+    monkeypatch.setattr(language, "WORDS_KEPT", 3)
+    scores = np.arange(12.0).reshape(6, 2)
+    votes = language._Votes(language.LanguageModel(["north", "south"], {"ka": 0, "mo": 1, "ti": 2}, {"k": 3, "x": 4, "ax": 5}, scores))
+    assert votes([b"mo", b"ka-ti", b"kx", b"ax"]).tolist() == [[2, 3, 1], [4, 6, 2], [7, 8, 1], [10, 11, 1]]
+    assert not {"ka", "mo", "ti"} & set(votes.words) and len(votes.table) == 3
+
+
 def test_languages_with_awkward_labels(spark):
     """Labels that differ in case only, or that are names of columns or signs of SQL."""
     labels = {"en": "north", "EN": "south", "whole": "north", "a`b": "south", "": "north"}
